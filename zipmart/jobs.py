@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zipmart.operators.keys import valid_zip_keys
-from zipmart.plans import analytics, extract
+from zipmart.plans import analytics, extract, profiles
 from zipmart.plans.fact import join_outer_anchored as _anchored_merge
 from zipmart.plans.star import build_per_zip, build_star, fact_of
 from zipmart.sources.tables import read_sources
@@ -172,3 +172,106 @@ def city_market_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five market answers for every city."""
     star = _star(spark, source_dir)
     return analytics.city_market_scorecard(star.solar_metrics, star.zipcodes, star.installer)
+
+
+# --------------------------------------------------------------------------- source profiles and checks
+
+
+def source_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw source: rows, distinct and null ZIP keys, and rows with a repeated key."""
+    return profiles.source_key_counts(read_sources(spark, source_dir))
+
+
+def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw source: rows and a sketch estimate of distinct ZIP keys."""
+    return profiles.approx_distinct_keys(read_sources(spark, source_dir))
+
+
+def check_key_shape_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five-character unique-key check on raw source keys."""
+    return profiles.check_key_shape_raw(read_sources(spark, source_dir))
+
+
+def install_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value frequencies of the survey's installer, manufacturer, segment and self-install columns."""
+    return profiles.install_value_counts(read_sources(spark, source_dir).installs)
+
+
+def install_survey_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline counts of the raw survey."""
+    return profiles.install_survey_counts(read_sources(spark, source_dir).installs)
+
+
+def bridge_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, repeated rows and distinct ZIPs of the utility-to-ZIP lists."""
+    return profiles.bridge_duplicate_rows(read_sources(spark, source_dir).utility_zips)
+
+
+def dedupe_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The utility-to-ZIP lists without repeated rows."""
+    return profiles.dedupe_bridge(read_sources(spark, source_dir).utility_zips)
+
+
+def roof_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roof rows whose ZIP repeats, with whether the coverage rule keeps each."""
+    return profiles.roof_duplicate_keys(read_sources(spark, source_dir).roof_potential)
+
+
+def zip_directory_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct, decommissioned and leading-zero ZIPs of the directory."""
+    return profiles.zip_directory_counts(read_sources(spark, source_dir).zip_directory)
+
+
+def orphan_zips_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: keys and rows that fall outside the active ZIP directory."""
+    sources, valid = _valid(spark, source_dir)
+    return profiles.orphan_zips_by_source(sources, valid)
+
+
+def zip_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sources supply each fact ZIP, counted per combination."""
+    return profiles.zip_source_coverage(build_per_zip(read_sources(spark, source_dir)))
+
+
+def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type and non-null count of every column of the six sources and the fact."""
+    sources = read_sources(spark, source_dir)
+    tables = dict(sources.as_dict())
+    tables["build_fact"] = fact_of(build_per_zip(sources))
+    return profiles.profile_nulls(tables)
+
+
+def profile_fact_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, stddev, min, exact quartiles and max of every numeric fact column."""
+    return profiles.profile_fact_numeric(build_fact(spark, source_dir))
+
+
+def approx_fact_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based quartiles of every numeric fact column."""
+    return profiles.approx_fact_quartiles(build_fact(spark, source_dir))
+
+
+def preview_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five fact rows by ZIP code."""
+    return profiles.preview_fact_rows(build_fact(spark, source_dir))
+
+
+def describe_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source's columns with position, type and nullability, without reading rows."""
+    return profiles.describe_source_columns(spark, read_sources(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six ZIP data-quality checks, one row each."""
+    per_zip = build_per_zip(read_sources(spark, source_dir))
+    return profiles.quality_report(per_zip, fact_of(per_zip))
+
+
+def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and distinct keys of the anchored prototype merge and of the fact."""
+    return profiles.check_join_fanout(
+        {
+            "anchored": (join_outer_anchored(spark, source_dir), "full_zip"),
+            "fact": (build_fact(spark, source_dir), "zip_code"),
+        }
+    )

@@ -331,3 +331,199 @@ FROM (
 ) a
 LEFT JOIN top_vote t ON t.city_name = a.city_name AND t.state_name = a.state_name
 """
+
+# --------------------------------------------------------------------------- source profiles and checks
+
+_RAW_KEYS = """
+raw_keys AS (
+  SELECT 'zip_directory' AS source, CAST(zipcode AS VARCHAR) AS key FROM zip_directory
+  UNION ALL SELECT 'installs', zip_code FROM installs
+  UNION ALL SELECT 'utility_zips', CAST(zip AS VARCHAR) FROM utility_zips
+  UNION ALL SELECT 'census_zip', geo_id FROM census_zip
+  UNION ALL SELECT 'roof_potential', region_name FROM roof_potential
+)"""
+
+SOURCE_KEY_COUNTS = f"""
+WITH {_RAW_KEYS}
+SELECT source, count(*) AS rows, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) - count(DISTINCT key) - count(*) FILTER (WHERE key IS NULL) AS repeated_key_rows
+FROM raw_keys GROUP BY source
+"""
+
+CHECK_KEY_SHAPE_RAW = f"""
+WITH {_RAW_KEYS}
+SELECT source, count(*) AS rows,
+       count(DISTINCT CASE WHEN length(key) = 5 THEN key END) AS five_char_keys,
+       count(DISTINCT CASE WHEN length(key) = 5 THEN key END) = count(*) AS passed
+FROM raw_keys WHERE source <> 'zip_directory' GROUP BY source
+"""
+
+INSTALL_VALUE_COUNTS = """
+SELECT column_name, value, count(*) AS rows FROM (
+  SELECT 'installer_name' AS column_name, installer_name AS value FROM installs
+  UNION ALL SELECT 'module_manufacturer_1', module_manufacturer_1 FROM installs
+  UNION ALL SELECT 'module_manufacturer_2', module_manufacturer_2 FROM installs
+  UNION ALL SELECT 'module_manufacturer_3', module_manufacturer_3 FROM installs
+  UNION ALL SELECT 'customer_segment', customer_segment FROM installs
+  UNION ALL SELECT 'self_installed', CAST(self_installed AS VARCHAR) FROM installs
+) WHERE value IS NOT NULL
+GROUP BY column_name, value
+ORDER BY column_name, rows DESC, value
+"""
+
+INSTALL_SURVEY_COUNTS = """
+SELECT count(*) AS rows,
+       count(DISTINCT zip_code) + max(CASE WHEN zip_code IS NULL THEN 1 ELSE 0 END) AS distinct_zip_codes,
+       count(*) FILTER (WHERE customer_segment = 'RES') AS residential,
+       count(*) FILTER (WHERE self_installed = 1) AS self_installed,
+       count(*) FILTER (WHERE self_installed = -9999 AND installer_name = '-9999') AS missing_installer_and_self
+FROM installs
+"""
+
+BRIDGE_DUPLICATE_ROWS = """
+SELECT count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM utility_zips)) AS duplicate_rows,
+       count(DISTINCT zip) AS distinct_zips
+FROM utility_zips
+"""
+
+DEDUPE_BRIDGE = "SELECT DISTINCT * FROM utility_zips"
+
+ROOF_DUPLICATE_KEYS = """
+SELECT region_name, percent_covered, occurrences, coalesce(percent_covered > 5, false) AS kept
+FROM (SELECT *, count(*) OVER (PARTITION BY region_name) AS occurrences FROM roof_potential WHERE region_name IS NOT NULL)
+WHERE occurrences > 1
+"""
+
+ZIP_DIRECTORY_COUNTS = """
+SELECT count(*) AS rows, count(DISTINCT zipcode) AS distinct_zips,
+       count(*) FILTER (WHERE decommissioned) AS decommissioned,
+       count(*) FILTER (WHERE zipcode < 10000) AS leading_zero
+FROM zip_directory
+"""
+
+ORPHAN_ZIPS_BY_SOURCE = f"""
+WITH valid AS (
+  SELECT {_zip_text('zipcode')} AS zip_code FROM zip_directory WHERE {_ACTIVE}
+),
+keys AS (
+  SELECT 'installs' AS source, {_survey_zip('zip_code')} AS key FROM installs
+  UNION ALL SELECT 'utility_zips', {_zip_text('zip')} FROM utility_zips
+  UNION ALL SELECT 'census_zip', geo_id FROM census_zip
+  UNION ALL SELECT 'roof_potential', region_name FROM roof_potential
+)
+SELECT source, count(DISTINCT key) AS distinct_keys,
+       count(DISTINCT CASE WHEN key NOT IN (SELECT zip_code FROM valid) THEN key END) AS orphan_keys,
+       count(*) FILTER (WHERE key IS NULL OR key NOT IN (SELECT zip_code FROM valid)) AS orphan_rows
+FROM keys GROUP BY source
+"""
+
+ZIP_SOURCE_COVERAGE = WAREHOUSE_CTES + """
+SELECT zip_code IN (SELECT zip_code FROM utility_metrics) AS in_utility,
+       zip_code IN (SELECT zip_code FROM install_metrics) AS in_installs,
+       zip_code IN (SELECT zip_code FROM census_metrics) AS in_census,
+       zip_code IN (SELECT zip_code FROM roof_metrics) AS in_roofs,
+       count(*) AS zips
+FROM (SELECT DISTINCT zip_code FROM fact)
+GROUP BY ALL
+"""
+
+
+def _null_profile_sql() -> str:
+    from zipmart.schemas import FACT, SOURCES
+
+    parts = []
+    tables = [(name, name, schema) for name, schema in SOURCES.items()] + [("build_fact", "fact", FACT)]
+    for label, relation, schema in tables:
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{label}' AS table_name, '{field.name}' AS column_name, "
+                f"'{field.dataType.simpleString()}' AS data_type, count(*) AS rows, "
+                f"count({field.name}) AS non_null FROM {relation}"
+            )
+    return WAREHOUSE_CTES + "\nUNION ALL\n".join(parts)
+
+
+PROFILE_NULLS = _null_profile_sql()
+
+
+def _numeric_profile_sql() -> str:
+    from zipmart.schemas import FACT_COLUMNS
+
+    parts = []
+    for position, column in enumerate(c for c in FACT_COLUMNS if c != "zip_code"):
+        v = f"CAST({column} AS DOUBLE)"
+        parts.append(
+            f"SELECT {position} AS position, '{column}' AS column_name, count({v}) AS count, avg({v}) AS mean, "
+            f"stddev_samp({v}) AS stddev, min({v}) AS min, quantile_cont({v}, 0.25) AS q25, "
+            f"quantile_cont({v}, 0.5) AS median, quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM fact"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        WAREHOUSE_CTES
+        + f", profile AS ({body})\nSELECT column_name, count, mean, stddev, min, q25, median, q75, max "
+        "FROM profile ORDER BY position"
+    )
+
+
+PROFILE_FACT_NUMERIC = _numeric_profile_sql()
+
+DESCRIBE_SOURCE_COLUMNS = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable
+FROM information_schema.columns
+WHERE table_name IN ('zip_directory', 'installs', 'utility_zips', 'utility_sales', 'census_zip', 'roof_potential')
+"""
+
+QUALITY_REPORT = WAREHOUSE_CTES + """,
+shapes AS (
+  SELECT 'roofs' AS subject, zip_code FROM roof_metrics
+  UNION ALL SELECT 'census', zip_code FROM census_metrics
+  UNION ALL SELECT 'installs', zip_code FROM install_metrics
+  UNION ALL SELECT 'utility', zip_code FROM utility_metrics
+)
+SELECT 'key_shape' AS "check", subject,
+       count(DISTINCT CASE WHEN length(zip_code) = 5 THEN zip_code END) AS observed, count(*) AS expected,
+       count(DISTINCT CASE WHEN length(zip_code) = 5 THEN zip_code END) = count(*) AS passed
+FROM shapes GROUP BY subject
+UNION ALL
+SELECT 'key_ceiling', 'all_sources', count(DISTINCT zip_code), 41859, count(DISTINCT zip_code) <= 41859 FROM shapes
+UNION ALL
+SELECT 'referential', 'fact', count(DISTINCT zip_code), 0, count(DISTINCT zip_code) = 0
+FROM fact WHERE zip_code NOT IN (SELECT zip_code FROM zip_dim)
+"""
+
+CHECK_STAR_KEYS = WAREHOUSE_CTES + """
+SELECT 'primary_key' AS rule, 'solar_metrics' AS table_name, 'id' AS column_name,
+       count(*) AS rows, count(*) AS non_null, count(*) AS distinct_values, true AS passed FROM fact
+UNION ALL
+SELECT 'primary_key', 'zipcodes', 'zip_code', count(*), count(zip_code), count(DISTINCT zip_code),
+       count(*) = count(zip_code) AND count(zip_code) = count(DISTINCT zip_code) FROM zip_dim
+UNION ALL
+SELECT 'primary_key', 'utility', 'zip_code', count(*), count(zip_code), count(DISTINCT zip_code),
+       count(*) = count(zip_code) AND count(zip_code) = count(DISTINCT zip_code) FROM utility_metrics
+UNION ALL
+SELECT 'primary_key', 'installer', 'installer_id', count(*), count(installer_id), count(DISTINCT installer_id),
+       count(*) = count(installer_id) AND count(installer_id) = count(DISTINCT installer_id) FROM installer_dim
+UNION ALL
+SELECT 'not_null', 'solar_metrics', 'zip_code', count(*), count(zip_code), count(DISTINCT zip_code),
+       count(*) = count(zip_code) FROM fact
+"""
+
+CHECK_JOIN_FANOUT = (
+    JOIN_OUTER_ANCHORED.replace("SELECT coalesce(e.zip_code", ",\nanchored AS (SELECT coalesce(e.zip_code", 1).rstrip()
+    + """
+)
+SELECT 'anchored' AS subject, count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM anchored)) AS distinct_rows,
+       count(DISTINCT full_zip) AS distinct_keys, count(*) > count(DISTINCT full_zip) AS fanned_out
+FROM anchored
+UNION ALL
+SELECT 'fact', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM fact)), count(DISTINCT zip_code),
+       count(*) > count(DISTINCT zip_code)
+FROM fact
+"""
+)
