@@ -9,10 +9,15 @@ load, snapshots, exports) write under the session's checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zipmart.operators.keys import valid_zip_keys
-from zipmart.plans import analytics, extract, profiles
+from zipmart.plans import analytics, extract, profiles, warehouse
+from zipmart.session import checkpoint_root, work_path
+from zipmart.sinks import star as star_tables
+from zipmart.sources.snapshot import read_through_snapshot
 from zipmart.plans.fact import join_outer_anchored as _anchored_merge
 from zipmart.plans.star import build_per_zip, build_star, fact_of
 from zipmart.sources.tables import read_sources
@@ -275,3 +280,53 @@ def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
             "fact": (build_fact(spark, source_dir), "zip_code"),
         }
     )
+
+
+# --------------------------------------------------------------------------- warehouse load, exports and snapshots
+
+WAREHOUSE_DATABASE = "solar_dwh"
+
+
+def _warehouse_location(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/{WAREHOUSE_DATABASE}.db"
+
+
+def _snapshot_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/snapshots/{digest}/{name}"
+
+
+def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the warehouse; returns the loaded ``solar_metrics`` table."""
+    result = warehouse.run_etl(
+        spark,
+        read_sources(spark, source_dir),
+        database=WAREHOUSE_DATABASE,
+        staging_dir=work_path(spark, "staged"),
+        database_location=_warehouse_location(spark),
+    )
+    return result.solar_metrics
+
+
+def check_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then check the declared keys of the four loaded tables."""
+    run_etl(spark, source_dir)
+    return profiles.check_star_keys(warehouse.star_from_catalog(spark, WAREHOUSE_DATABASE).as_dict())
+
+
+def stage_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the four star tables as CSV folders with a header; returns rows written per table."""
+    star = build_star(read_sources(spark, source_dir), with_ids=True)
+    return star_tables.stage_star_csv(spark, star.as_dict(), work_path(spark, "staged"))
+
+
+def census_snapshot_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Census metrics from a committed snapshot when one exists, else computed and saved."""
+    path = _snapshot_path(spark, source_dir, "census_metrics")
+    return read_through_snapshot(spark, lambda: build_census_metrics(spark, source_dir), path)
+
+
+def roof_snapshot_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roof metrics from a committed snapshot when one exists, else computed and saved."""
+    path = _snapshot_path(spark, source_dir, "roof_metrics")
+    return read_through_snapshot(spark, lambda: build_roof_metrics(spark, source_dir), path)

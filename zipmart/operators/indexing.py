@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipmart.session import checkpoint_root
+
 _TAG = "_row_tag"
 _PART = "_row_part"
 _OFFSET = "_row_offset"
@@ -25,8 +27,9 @@ def dense_index(df: DataFrame, order_by: list[str | Column], id_col: str = "id",
     """``df`` with ``id_col`` numbering its rows ``first, first+1, ...`` in ``order_by`` order.
 
     Rows that tie on ``order_by`` get distinct IDs in an unspecified order.
-    Requires a checkpoint directory on the session.
+    Materialises through the session's checkpoint directory.
     """
+    checkpoint_root(df.sparkSession)
     columns = df.columns
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from zipmart.operators.indexing import dense_index
@@ -49,11 +50,17 @@ class Star:
         }
 
 
-def build_per_zip(sources: Sources) -> PerZip:
-    """Validate keys and reduce every source to one row per active ZIP."""
+def build_per_zip(sources: Sources, persist: bool = False) -> PerZip:
+    """Validate keys and reduce every source to one row per active ZIP.
+
+    The survey roll-up feeds both the installer dimension and the install
+    metrics; with ``persist`` it is cached so the survey is scanned once.
+    """
     valid = valid_zip_keys(sources.zip_directory)
     survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
     rollup = extract.install_rollup(survey)
+    if persist:
+        rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
     installer = extract.build_installer_dim(rollup)
     bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
     return PerZip(

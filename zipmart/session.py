@@ -2,11 +2,13 @@
 
 Jobs that materialise data (dense IDs, snapshots, staged exports) write under
 the session's checkpoint directory, which on a cluster is a shared filesystem
-named by ``spark.checkpoint.dir``.  The library never invents a local folder.
+named by ``spark.checkpoint.dir``.  Only a local-mode session without one
+gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +56,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint directory.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``) because only
+    a shared filesystem survives the loss of an executor.  A local-mode
+    session without one gets a fresh temporary folder, since driver and
+    executors then share one machine.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint directory: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="zipmart-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
