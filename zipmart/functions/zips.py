@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 ZIP_WIDTH = 5
 
+# The white-space characters removed from text ZIPs: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def pad_zip(text: Column) -> Column:
     """Left-pad with zeros to five characters; longer text is left whole.
@@ -34,7 +38,7 @@ def zip_from_text(value: Column, short_zips: bool = True) -> Column:
     characters are kept, then the result is zero-padded to five:
     ``'\\t2134 '`` -> ``'02134'``, ``'94110-1234'`` -> ``'94110'``.
     """
-    text = F.regexp_replace(value, r"\s+", "")
+    text = F.translate(value, WHITE_SPACE, "")
     if short_zips:
         text = F.substring(text, 1, ZIP_WIDTH)
     return pad_zip(text)

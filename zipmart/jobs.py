@@ -46,7 +46,7 @@ def build_installer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per installer name with a dense ID and its most used module manufacturer."""
     sources, valid = _valid(spark, source_dir)
     survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
-    return extract.build_installer_dim(extract.install_rollup(survey))
+    return extract.build_installer_dim(extract.survey_aggregates(survey))
 
 
 def build_install_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

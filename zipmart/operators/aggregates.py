@@ -21,18 +21,6 @@ def mode(value: str | Column) -> Column:
     return F.mode(col, True)
 
 
-def weighted_mode(df: DataFrame, keys: list[str], value: str, weight: str, alias: str | None = None) -> DataFrame:
-    """Mode per group from pre-aggregated ``(keys, value, weight)`` counts.
-
-    Used after a partial roll-up: each group picks the value with the largest
-    summed weight, ties to the smallest value.  Null values never win; a group
-    with only null values is kept with a null mode.
-    """
-    summed = df.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
-    best = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("_w")).alias("_neg_w"), F.col(value).alias("_v"))))
-    return summed.groupBy(*keys).agg(best.alias("_best")).select(*keys, F.col("_best._v").alias(alias or value))
-
-
 def sum_or_null(value: str | Column) -> Column:
     """Sum skipping nulls; null when the group has no non-null value."""
     return F.sum(value)

@@ -1,20 +1,24 @@
 """Dense, ordered row IDs without funnelling the table through one task.
 
 A window with no partition (``row_number() OVER (ORDER BY k)``) sorts the
-whole table in a single task.  Instead the table is range-partitioned and
-sorted by Spark, each row gets its position inside its partition, the
-partitions' row counts (one small row per partition) are turned into
-starting offsets, and ``id = offset + position``.  The sorted table is
-checkpointed once so that both passes see the same partition boundaries.
+whole table in a single task.  Instead Spark range-partitions and sorts the
+table, each row takes its position inside its partition from
+``monotonically_increasing_id``, the partitions' row counts (one small row
+per partition) become starting offsets, and ``id = offset + position``.
+
+Both the counts and the positions must come from the same partitioning, so
+the sorted table is persisted: every later use reads one cached RDD whose
+range partitioner was fixed when it was built.  A cached block lost with an
+executor is recomputed from that same RDD (same partitioner, same rows), so
+the numbering stays dense and consistent.  Nothing runs until the result is used.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipmart.session import checkpoint_root
-
 _TAG = "_row_tag"
 _PART = "_row_part"
 _OFFSET = "_row_offset"
@@ -27,12 +31,10 @@ def dense_index(df: DataFrame, order_by: list[str | Column], id_col: str = "id",
     """``df`` with ``id_col`` numbering its rows ``first, first+1, ...`` in ``order_by`` order.
 
     Rows that tie on ``order_by`` get distinct IDs in an unspecified order.
-    Materialises through the session's checkpoint directory.
     """
-    checkpoint_root(df.sparkSession)
     columns = df.columns
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count("*").alias("_n"))

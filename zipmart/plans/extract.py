@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipmart.functions import add_all, null_sentinels, number_from_text, ratio, sentinel_as_zero, zip_from_int, zip_from_text
-from zipmart.operators.aggregates import mode, ratio_of_sums, weighted_mode
+from zipmart.operators.aggregates import mode, ratio_of_sums
 from zipmart.operators.indexing import dense_index
 from zipmart.operators.keys import is_active, keep_valid
 
@@ -44,69 +44,74 @@ def clean_installs(installs: DataFrame, valid: DataFrame, replace_sentinels: boo
     return keep_valid(df, "zip_code", valid)
 
 
-def install_rollup(valid_installs: DataFrame) -> DataFrame:
-    """Partial aggregate of survey rows by (ZIP, installer, first module manufacturer).
+SURVEY_BY_ZIP = "zip"
+SURVEY_BY_INSTALLER = "installer"
 
-    Both the installer dimension and the per-ZIP metrics derive from this one
-    pass over the survey.  Map-side partial aggregation absorbs the hot
-    installer and the '-9999' marker before the shuffle.  The -9999 marker
-    counts as 0 in the battery and feed-in sums; nulls are skipped.
-    """
-    return valid_installs.groupBy("zip_code", "installer_name", "module_manufacturer_1").agg(
-        F.count("*").alias("rows"),
-        F.sum(sentinel_as_zero(F.col("battery_system"))).alias("battery_sum"),
-        F.count("battery_system").alias("battery_n"),
-        F.sum(sentinel_as_zero(F.col("feedin_tariff"))).alias("feedin_sum"),
-        F.count("feedin_tariff").alias("feedin_n"),
-    )
 
+def survey_aggregates(valid_installs: DataFrame) -> DataFrame:
+    """Per-ZIP and per-installer survey aggregates in one pass over the survey.
 
-def build_installer_dim(rollup: DataFrame) -> DataFrame:
-    """The ``installer`` dimension from :func:`install_rollup`.
+    Each survey row is emitted twice, once keyed by its ZIP and once by its
+    installer, with the inputs the other grouping does not need set to null,
+    and one aggregate (combined map-side) computes both groupings -- grouping
+    sets without the wasted work.  The result is small: one row per ZIP and
+    one per installer name.
 
-    One row per distinct installer name (exact text, '-9999' included, nulls
-    left out), numbered from 0 in code-point order, with the mode of its
-    first module manufacturer ('-9999' counts as a value).
+    Per ZIP: mean battery flag and feed-in payment (-9999 counted as 0, nulls
+    skipped) and the most frequent installer name ('-9999' is a name).  Per
+    installer: the most frequent first module manufacturer.
     """
-    named = rollup.where(F.col("installer_name").isNotNull())
-    dim = weighted_mode(
-        named, ["installer_name"], "module_manufacturer_1", "rows", "installer_primary_module_manufacturer"
+    by_zip = F.struct(
+        F.lit(SURVEY_BY_ZIP).alias("grouping"),
+        F.col("zip_code").alias("key"),
+        sentinel_as_zero(F.col("battery_system")).alias("battery"),
+        sentinel_as_zero(F.col("feedin_tariff")).alias("feedin"),
+        F.col("installer_name").alias("installer"),
+        F.lit(None).cast("string").alias("manufacturer"),
     )
-    return dense_index(dim, ["installer_name"], "installer_id").select(
-        "installer_id", "installer_name", "installer_primary_module_manufacturer"
+    by_installer = F.struct(
+        F.lit(SURVEY_BY_INSTALLER).alias("grouping"),
+        F.col("installer_name").alias("key"),
+        F.lit(None).cast("long").alias("battery"),
+        F.lit(None).cast("double").alias("feedin"),
+        F.lit(None).cast("string").alias("installer"),
+        F.col("module_manufacturer_1").alias("manufacturer"),
+    )
+    copies = valid_installs.select(F.explode(F.array(by_zip, by_installer)).alias("_row")).select("_row.*")
+    return copies.where(F.col("key").isNotNull()).groupBy("grouping", "key").agg(
+        F.avg("battery").alias("battery_system_fraction"),
+        F.avg("feedin").alias("mean_annual_feedin_tariff"),
+        mode("installer").alias("installer_name"),
+        mode("manufacturer").alias("installer_primary_module_manufacturer"),
     )
 
 
-def build_install_metrics(rollup: DataFrame, installer_dim: DataFrame) -> DataFrame:
-    """Per active ZIP: battery share, mean feed-in payment and the primary installer.
+def build_installer_dim(aggregates: DataFrame) -> DataFrame:
+    """The ``installer`` dimension from :func:`survey_aggregates`.
 
-    Means count -9999 as 0 and skip nulls; the installer is the ZIP's most
-    frequent name ('-9999' is a name), ties to the smallest; its ID comes
-    from the installer dimension.
+    One row per distinct installer name of the survey rows in active ZIPs
+    (exact text, '-9999' included, nulls left out), numbered from 0 in
+    code-point order, with the mode of its first module manufacturer.
     """
-    per_installer = rollup.groupBy("zip_code", "installer_name").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("battery_sum").alias("battery_sum"),
-        F.sum("battery_n").alias("battery_n"),
-        F.sum("feedin_sum").alias("feedin_sum"),
-        F.sum("feedin_n").alias("feedin_n"),
+    dim = aggregates.where(F.col("grouping") == SURVEY_BY_INSTALLER).select(
+        F.col("key").alias("installer_name"), "installer_primary_module_manufacturer"
     )
-    best = F.min(
-        F.when(
-            F.col("installer_name").isNotNull(),
-            F.struct((-F.col("rows")).alias("_neg"), F.col("installer_name").alias("_name")),
-        )
+    return dense_index(dim, ["installer_name"], "installer_id").select(
+        "installer_id", "installer_name", "installer_primary_module_manufacturer"
     )
-    per_zip = per_installer.groupBy("zip_code").agg(
-        ratio(F.sum("battery_sum"), F.sum("battery_n")).alias("battery_system_fraction"),
-        ratio(F.sum("feedin_sum"), F.sum("feedin_n")).alias("mean_annual_feedin_tariff"),
-        best.alias("_best"),
+
+
+def install_summary(aggregates: DataFrame) -> DataFrame:
+    """Per ZIP from :func:`survey_aggregates`: battery share, mean feed-in payment, primary installer name."""
+    return aggregates.where(F.col("grouping") == SURVEY_BY_ZIP).select(
+        F.col("key").alias("zip_code"), "battery_system_fraction", "mean_annual_feedin_tariff", "installer_name"
     )
+
+
+def with_installer_ids(summary: DataFrame, installer_dim: DataFrame) -> DataFrame:
+    """Per-ZIP install metrics with the primary installer's ID from the installer dimension."""
     ids = installer_dim.select("installer_name", "installer_id")
-    with_name = per_zip.select(
-        "zip_code", "battery_system_fraction", "mean_annual_feedin_tariff", F.col("_best._name").alias("installer_name")
-    )
-    return with_name.join(ids, "installer_name", "left").select(
+    return summary.join(ids, "installer_name", "left").select(
         "zip_code",
         "battery_system_fraction",
         "mean_annual_feedin_tariff",
@@ -115,6 +120,11 @@ def build_install_metrics(rollup: DataFrame, installer_dim: DataFrame) -> DataFr
     )
 
 
+def build_install_metrics(aggregates: DataFrame, installer_dim: DataFrame) -> DataFrame:
+    """Per active ZIP: battery share, mean feed-in payment and the primary installer with its ID."""
+    return with_installer_ids(install_summary(aggregates), installer_dim)
+
+
 # --------------------------------------------------------------------------- utilities
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmart.operators.indexing import dense_index
-from zipmart.plans.extract import build_install_metrics
+from zipmart.functions import ratio
+from zipmart.plans.extract import with_installer_ids
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -64,7 +65,26 @@ def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str, buc
 
 
 def install_metrics_from_counts(zip_installer: DataFrame) -> DataFrame:
-    """Per-ZIP install metrics from counts per (ZIP, installer), IDs from the names present."""
+    """Per-ZIP install metrics from partial counts and sums per (ZIP, installer).
+
+    Means are ratios of summed sums to summed counts; the primary installer is
+    the name with the most rows (ties to the smallest); IDs number the names
+    present in code-point order.
+    """
     names = zip_installer.where(F.col("installer_name").isNotNull()).select("installer_name").distinct()
     ids = dense_index(names, ["installer_name"], "installer_id")
-    return build_install_metrics(zip_installer, ids)
+    best = F.min(
+        F.when(
+            F.col("installer_name").isNotNull(),
+            F.struct((-F.col("rows")).alias("_neg"), F.col("installer_name").alias("_name")),
+        )
+    )
+    summary = zip_installer.groupBy("zip_code").agg(
+        ratio(F.sum("battery_sum"), F.sum("battery_n")).alias("battery_system_fraction"),
+        ratio(F.sum("feedin_sum"), F.sum("feedin_n")).alias("mean_annual_feedin_tariff"),
+        best.alias("_best"),
+    )
+    named = summary.select(
+        "zip_code", "battery_system_fraction", "mean_annual_feedin_tariff", F.col("_best._name").alias("installer_name")
+    )
+    return with_installer_ids(named, ids)

@@ -50,23 +50,23 @@ class Star:
         }
 
 
-def build_per_zip(sources: Sources, persist: bool = False) -> PerZip:
+def build_per_zip(sources: Sources) -> PerZip:
     """Validate keys and reduce every source to one row per active ZIP.
 
-    The survey roll-up feeds both the installer dimension and the install
-    metrics; with ``persist`` it is cached so the survey is scanned once.
+    The survey, the one source that grows with the data, is read once: a
+    single aggregate reduces it map-side to one row per ZIP and one per
+    installer, and that small result is cached because the installer
+    dimension and the install metrics both read it.
     """
     valid = valid_zip_keys(sources.zip_directory)
     survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
-    rollup = extract.install_rollup(survey)
-    if persist:
-        rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
-    installer = extract.build_installer_dim(rollup)
+    aggregates = extract.survey_aggregates(survey).persist(StorageLevel.MEMORY_AND_DISK)
+    installer = extract.build_installer_dim(aggregates)
     bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
     return PerZip(
         zipcodes=extract.build_zip_dim(sources.zip_directory),
         installer=installer,
-        install_metrics=extract.build_install_metrics(rollup, installer),
+        install_metrics=extract.build_install_metrics(aggregates, installer),
         utility_metrics=extract.build_utility_metrics(sources.utility_sales, bridge),
         census_metrics=extract.build_census_metrics(sources.census_zip, valid),
         roof_metrics=extract.build_roof_metrics(sources.roof_potential, valid),

@@ -64,7 +64,7 @@ def run_etl(
     drops and recreates all four tables, so reruns over the same sources
     leave the same tables.
     """
-    per_zip = _persisted(build_per_zip(sources, persist=True))
+    per_zip = _persisted(build_per_zip(sources))
     try:
         fact = fact_of(per_zip)
         star = Star(
