@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmart.schemas import STAR
-from zipmart.sinks.csv import CSV_READ_OPTIONS, write_csv
+from zipmart.sinks.csv import CSV_READ_OPTIONS, restore_empty_strings, write_csv
 
 STAR_TABLES = list(STAR)
 
@@ -55,7 +55,7 @@ def _row_counts(counts: dict[str, DataFrame], column: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A staged folder read back with the table's schema, binding fields by position."""
-    return (
+    return restore_empty_strings(
         spark.read.schema(STAR[table])
         .options(**CSV_READ_OPTIONS)
         .option("mode", "FAILFAST")
