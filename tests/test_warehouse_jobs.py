@@ -35,6 +35,7 @@ ORDERED = [
     ("cohort_average_income", ref.COHORT_AVERAGE_INCOME),
     ("cohort_bill_in_rank_order", ref.COHORT_BILL_IN_RANK_ORDER),
     ("cohort_income_in_rank_order", ref.COHORT_INCOME_IN_RANK_ORDER),
+    ("installer_market_share", ref.INSTALLER_MARKET_SHARE),
 ]
 
 

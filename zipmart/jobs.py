@@ -330,3 +330,9 @@ def roof_snapshot_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roof metrics from a committed snapshot when one exists, else computed and saved."""
     path = _snapshot_path(spark, source_dir, "roof_metrics")
     return read_through_snapshot(spark, lambda: build_roof_metrics(spark, source_dir), path)
+
+
+def installer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per installer: ZIPs where it is the primary installer and their share."""
+    star = _star(spark, source_dir)
+    return analytics.installer_market_share(star.solar_metrics, star.installer)

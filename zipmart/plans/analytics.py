@@ -138,3 +138,26 @@ def city_market_scorecard(fact: DataFrame, zipcodes: DataFrame, installer: DataF
         mode("vote").alias("module_manufacturer"),
         F.count("*").alias("zip_rows"),
     )
+
+
+def installer_market_share(fact: DataFrame, installer: DataFrame) -> DataFrame:
+    """Per installer: the fact ZIPs where it is the primary installer and their share of such ZIPs.
+
+    A competitor view for the market questions: an installer that is primary
+    in many ZIPs leaves less room to new entrants.  Ordered by ZIPs
+    descending, ties by installer name.
+    """
+    primaries = fact.where(F.col("primary_installer_id").isNotNull()).select("zip_code", "primary_installer_id").distinct()
+    per_installer = primaries.groupBy("primary_installer_id").agg(F.count("*").alias("zips"))
+    # One row: the number of ZIPs that have a primary installer.
+    total = primaries.agg(F.count("*").alias("_all")).withColumn("_one", F.lit(1))
+    shares = per_installer.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    named = shares.join(
+        installer.select(F.col("installer_id").alias("primary_installer_id"), "installer_name"), "primary_installer_id"
+    )
+    return named.select(
+        F.col("primary_installer_id").alias("installer_id"),
+        "installer_name",
+        "zips",
+        (F.col("zips") / F.col("_all")).alias("share"),
+    ).orderBy(F.col("zips").desc(), "installer_name")

@@ -527,3 +527,12 @@ SELECT 'fact', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM fact)), c
 FROM fact
 """
 )
+
+INSTALLER_MARKET_SHARE = WAREHOUSE_CTES + """,
+primaries AS (SELECT DISTINCT zip_code, primary_installer_id FROM fact WHERE primary_installer_id IS NOT NULL)
+SELECT p.primary_installer_id AS installer_id, d.installer_name, count(*) AS zips,
+       count(*) / (SELECT count(*) FROM primaries) AS share
+FROM primaries p JOIN installer_dim d ON d.installer_id = p.primary_installer_id
+GROUP BY p.primary_installer_id, d.installer_name
+ORDER BY zips DESC, d.installer_name
+"""
