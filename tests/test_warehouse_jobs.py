@@ -47,3 +47,33 @@ def test_job_matches_reference(spark, source_dir, name, sql):
 @pytest.mark.parametrize("name,sql", ORDERED, ids=[n for n, _ in ORDERED])
 def test_ranking_matches_reference_in_order(spark, source_dir, name, sql):
     assert assert_same_rows(getattr(jobs, name)(spark, source_dir), source_dir, sql, ordered=True) > 0
+
+
+@pytest.fixture(scope="module")
+def loaded_warehouse(spark, sf001):
+    import tempfile
+
+    from zipmart.plans import warehouse
+    from zipmart.sources.tables import read_sources
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse.run_etl(spark, read_sources(spark, sf001), "sql_questions", f"{scratch}/staged", f"{scratch}/db")
+    return "sql_questions"
+
+
+@pytest.mark.parametrize(
+    "question",
+    [
+        "top_zips_by_installs",
+        "top_cities_by_installs",
+        "top_cities_by_kw",
+        "cohort_average_bill",
+        "cohort_average_income",
+        "cohort_top_manufacturer",
+    ],
+)
+def test_sql_questions_over_loaded_tables_match(spark, sf001, loaded_warehouse, question):
+    from zipmart.plans import warehouse_sql
+
+    answer = warehouse_sql.ask(spark, question, loaded_warehouse)
+    assert assert_same_rows(answer, sf001, getattr(ref, question.upper())) > 0

@@ -134,22 +134,25 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     between order statistics.  The order statistics come from one global
     sort with dense positions (no column is gathered into a single task):
     each column's values occupy a contiguous run of positions, so a value's
-    rank is its position minus the run's first position.
+    rank is its position minus the run's first position.  The sorted cells
+    are cached by the dense numbering, so the statistics and the quartile
+    probes read the input once.  Columns with no value get a row of nulls.
     """
-    cells = long_format(df, columns)
-    stats = cells.groupBy("position", "column_name").agg(
+    spark = df.sparkSession
+    cells = long_format(df, columns).where(F.col("value").isNotNull())
+    ranked = dense_index(cells, ["position", "value"], "_pos")
+    stats = ranked.groupBy("position").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+        F.min("_pos").alias("_start"),
     )
-    present = cells.where(F.col("value").isNotNull()).select("position", "value")
-    ranked = dense_index(present, ["position", "value"], "_pos")
-    starts = ranked.groupBy("position").agg(F.min("_pos").alias("_start"))
     probes = [("q25", 0.25), ("median", 0.5), ("q75", 0.75)]
     bounds = stats.select(
         "position",
+        "_start",
         *[
             expr
             for name, p in probes
@@ -161,8 +164,7 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         ],
     )
     # One row per profiled column on the small side: bounded by the column count.
-    wanted = F.broadcast(bounds.join(starts, "position"))
-    rows = ranked.join(wanted, "position").withColumn("_rank", F.col("_pos") - F.col("_start"))
+    rows = ranked.join(F.broadcast(bounds), "position").withColumn("_rank", F.col("_pos") - F.col("_start"))
     is_probe = None
     for name, _ in probes:
         hit = (F.col("_rank") == F.col(f"_{name}_lo")) | (F.col("_rank") == F.col(f"_{name}_hi"))
@@ -188,10 +190,11 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
             for name, _ in probes
         ],
     )
-    out = stats.join(quartiles, "position", "left").orderBy("position")
+    names = spark.createDataFrame(list(enumerate(columns)), "position int, column_name string")
+    out = names.join(stats, "position", "left").join(quartiles, "position", "left").orderBy("position")
     return out.select(
         "column_name",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
         "mean",
         "stddev",
         "min",

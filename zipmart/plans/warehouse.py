@@ -27,11 +27,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EtlResult:
-    """What a refresh produced: the loaded fact, the quality report rows and the staged export."""
+    """What a refresh produced: the loaded fact, the check reports and the staged export."""
 
     solar_metrics: DataFrame
     report: list[Row]
     failed: list[Row]
+    key_rules: list[Row]
     staged: dict[str, str]
 
 
@@ -58,11 +59,11 @@ def run_etl(
 ) -> EtlResult:
     """Full refresh: build, check, stage and reload the four star tables.
 
-    The quality report is produced before any table is replaced.  With
-    ``on_failure='warn'`` failed checks are logged and the load goes on;
-    ``'raise'`` blocks the load and leaves the old tables in place.  Each run
-    drops and recreates all four tables, so reruns over the same sources
-    leave the same tables.
+    The ZIP quality report and the star key rules (unique, non-null keys)
+    are produced before any table is replaced.  With ``on_failure='warn'``
+    failed checks are logged and the load goes on; ``'raise'`` blocks the
+    load and leaves the old tables in place.  Each run drops and recreates
+    all four tables, so reruns over the same sources leave the same tables.
     """
     per_zip = _persisted(build_per_zip(sources))
     try:
@@ -73,9 +74,11 @@ def run_etl(
             utility=extract.build_utility_dim(per_zip.utility_metrics),
             installer=per_zip.installer,
         )
+        tables = star.as_dict()
         report = profiles.quality_report(per_zip, fact, ceiling).collect()
+        key_rules = profiles.check_star_keys(tables).collect()
         failed = quality.enforce(report, on_failure, "ZIP quality check")
-        tables = star.as_dict()
+        failed += quality.enforce(key_rules, on_failure, "star key rule")
         star_tables.stage_star_csv(spark, tables, staging_dir)
         star_tables.create_database(spark, database, database_location)
         star_tables.reset_tables(spark, database)
@@ -90,6 +93,7 @@ def run_etl(
         solar_metrics=star_tables.table(spark, database, "solar_metrics"),
         report=report,
         failed=failed,
+        key_rules=key_rules,
         staged=staged,
     )
 
