@@ -27,14 +27,24 @@ _OFFSET = "_row_offset"
 _POSITION_BITS = 33
 
 
-def dense_index(df: DataFrame, order_by: list[str | Column], id_col: str = "id", first: int = 0) -> DataFrame:
+def dense_index(
+    df: DataFrame,
+    order_by: list[str | Column],
+    id_col: str = "id",
+    first: int = 0,
+    cached: list[DataFrame] | None = None,
+) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows ``first, first+1, ...`` in ``order_by`` order.
 
     Rows that tie on ``order_by`` get distinct IDs in an unspecified order.
+    The persisted sorted input is appended to ``cached`` when given, so a
+    caller that has written the result can release it with ``unpersist()``.
     """
     columns = df.columns
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(ordered)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count("*").alias("_n"))

@@ -86,7 +86,7 @@ def survey_aggregates(valid_installs: DataFrame) -> DataFrame:
     )
 
 
-def build_installer_dim(aggregates: DataFrame) -> DataFrame:
+def build_installer_dim(aggregates: DataFrame, cached: list[DataFrame] | None = None) -> DataFrame:
     """The ``installer`` dimension from :func:`survey_aggregates`.
 
     One row per distinct installer name of the survey rows in active ZIPs
@@ -96,7 +96,7 @@ def build_installer_dim(aggregates: DataFrame) -> DataFrame:
     dim = aggregates.where(F.col("grouping") == SURVEY_BY_INSTALLER).select(
         F.col("key").alias("installer_name"), "installer_primary_module_manufacturer"
     )
-    return dense_index(dim, ["installer_name"], "installer_id").select(
+    return dense_index(dim, ["installer_name"], "installer_id", cached=cached).select(
         "installer_id", "installer_name", "installer_primary_module_manufacturer"
     )
 

@@ -64,7 +64,7 @@ def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str, buc
     return changed
 
 
-def install_metrics_from_counts(zip_installer: DataFrame) -> DataFrame:
+def install_metrics_from_counts(zip_installer: DataFrame, cached: list[DataFrame] | None = None) -> DataFrame:
     """Per-ZIP install metrics from partial counts and sums per (ZIP, installer).
 
     Means are ratios of summed sums to summed counts; the primary installer is
@@ -72,7 +72,7 @@ def install_metrics_from_counts(zip_installer: DataFrame) -> DataFrame:
     present in code-point order.
     """
     names = zip_installer.where(F.col("installer_name").isNotNull()).select("installer_name").distinct()
-    ids = dense_index(names, ["installer_name"], "installer_id")
+    ids = dense_index(names, ["installer_name"], "installer_id", cached=cached)
     best = F.min(
         F.when(
             F.col("installer_name").isNotNull(),

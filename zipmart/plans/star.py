@@ -50,7 +50,7 @@ class Star:
         }
 
 
-def build_per_zip(sources: Sources) -> PerZip:
+def build_per_zip(sources: Sources, cached: list[DataFrame] | None = None) -> PerZip:
     """Validate keys and reduce every source to one row per active ZIP.
 
     The survey, the one source that grows with the data, is read once: a
@@ -61,7 +61,9 @@ def build_per_zip(sources: Sources) -> PerZip:
     valid = valid_zip_keys(sources.zip_directory)
     survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
     aggregates = extract.survey_aggregates(survey).persist(StorageLevel.MEMORY_AND_DISK)
-    installer = extract.build_installer_dim(aggregates)
+    if cached is not None:
+        cached.append(aggregates)
+    installer = extract.build_installer_dim(aggregates, cached)
     bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
     return PerZip(
         zipcodes=extract.build_zip_dim(sources.zip_directory),
@@ -80,9 +82,9 @@ def fact_of(per_zip: PerZip, how: str = "full") -> DataFrame:
     )
 
 
-def with_fact_ids(fact: DataFrame) -> DataFrame:
+def with_fact_ids(fact: DataFrame, cached: list[DataFrame] | None = None) -> DataFrame:
     """The loaded fact: ``id`` from 0 ascending with ``zip_code`` in front of the fact columns."""
-    return dense_index(fact, ["zip_code"], "id").select("id", *FACT_COLUMNS)
+    return dense_index(fact, ["zip_code"], "id", cached=cached).select("id", *FACT_COLUMNS)
 
 
 def build_star(sources: Sources, with_ids: bool = True) -> Star:

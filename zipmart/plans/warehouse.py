@@ -65,11 +65,12 @@ def run_etl(
     load and leaves the old tables in place.  Each run drops and recreates
     all four tables, so reruns over the same sources leave the same tables.
     """
-    per_zip = _persisted(build_per_zip(sources))
+    cached: list[DataFrame] = []
+    per_zip = _persisted(build_per_zip(sources, cached))
     try:
         fact = fact_of(per_zip)
         star = Star(
-            solar_metrics=with_fact_ids(fact),
+            solar_metrics=with_fact_ids(fact, cached),
             zipcodes=per_zip.zipcodes,
             utility=extract.build_utility_dim(per_zip.utility_metrics),
             installer=per_zip.installer,
@@ -85,7 +86,7 @@ def run_etl(
         star_tables.write_tables(tables, database)
     finally:
         for df in (per_zip.zipcodes, per_zip.install_metrics, per_zip.utility_metrics,
-                   per_zip.census_metrics, per_zip.roof_metrics):
+                   per_zip.census_metrics, per_zip.roof_metrics, *cached):
             df.unpersist()
     staged = {name: f"{staging_dir.rstrip('/')}/{name}" for name in star_tables.STAR_TABLES}
     log.info("warehouse %s reloaded; %d of %d checks failed", database, len(failed), len(report))

@@ -55,7 +55,10 @@ def start_install_metrics_stream(
     counts = zip_installer_counts(survey)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        install_metrics_from_counts(batch).write.mode("overwrite").parquet(output_path)
+        cached: list[DataFrame] = []
+        install_metrics_from_counts(batch, cached).write.mode("overwrite").parquet(output_path)
+        for frame in cached:
+            frame.unpersist()
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
