@@ -168,3 +168,12 @@ def test_workbooks_are_read_by_header_path(spark, scratch_dir):
     rows = sorted(scan_workbooks(spark, f"{scratch_dir}/books", schema, headers).collect(), key=lambda r: r.utility_number)
     assert [tuple(r) for r in rows] == [(1, " Alpha  Power ", "."), (2, None, "12"), (3, "Beta", "0")]
     assert scan_workbooks(spark, f"{scratch_dir}/books", schema, headers).select(F.count("*")).first()[0] == 3
+
+
+def test_declared_schema_csv_keeps_leading_zeros(spark, scratch_dir):
+    from zipmart.sources.csv import read_csv
+
+    schema = T.StructType([T.StructField("zip", T.StringType()), T.StructField("n", T.LongType())])
+    _write_text(f"{scratch_dir}/zips/a.csv", 'zip,n\n00501,1\n"",\n,3\n', "utf-8")
+    rows = sorted(read_csv(spark, f"{scratch_dir}/zips", schema).collect(), key=lambda r: (r.n is None, r.n))
+    assert [tuple(r) for r in rows] == [("00501", 1), (None, 3), ("", None)]

@@ -250,3 +250,30 @@ def test_duplicate_row_counts_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "a")], "a long, b string")
     row = duplicate_row_counts(df).first()
     assert (row.rows, row.duplicate_rows) == (4, 2)
+
+
+def test_union_and_except_keys(spark):
+    from zipmart.operators.keys import except_keys, union_distinct_keys
+
+    a = spark.createDataFrame([("1",), ("2",), (None,), ("2",)], "zip_code string")
+    b = spark.createDataFrame([("2",), ("3",)], "zip_code string")
+    assert sorted(values(union_distinct_keys([a, b]), "zip_code")) == ["1", "2", "3"]
+    assert values(except_keys(a, b), "zip_code") == ["1"]
+
+
+def test_count_distinct_can_count_null_as_a_value(spark):
+    from zipmart.operators.aggregates import count_distinct
+
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "v string")
+    row = df.agg(count_distinct("v").alias("plain"), count_distinct("v", include_null=True).alias("with_null")).first()
+    assert (row.plain, row.with_null) == (2, 3)
+    no_null = spark.createDataFrame([("a",)], "v string")
+    assert no_null.agg(count_distinct("v", include_null=True)).first()[0] == 1
+
+
+def test_read_catalog_table_selects_and_computes(spark):
+    from zipmart.sources.tables import read_catalog_table
+
+    spark.createDataFrame([(1, 2, 3)], "a long, b long, c long").createOrReplaceTempView("three_numbers")
+    row = read_catalog_table(spark, "three_numbers", {"a": "a", "b_plus_c": F.col("b") + F.col("c")}).first()
+    assert row.asDict() == {"a": 1, "b_plus_c": 5}

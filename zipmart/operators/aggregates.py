@@ -46,3 +46,12 @@ def duplicate_row_counts(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
     )
+
+
+def count_distinct(value: str | Column, include_null: bool = False) -> Column:
+    """Distinct values of a group; with ``include_null`` a present null counts as one more value."""
+    col = F.col(value) if isinstance(value, str) else value
+    distinct = F.count_distinct(col)
+    if not include_null:
+        return distinct
+    return distinct + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))

@@ -48,3 +48,16 @@ def flag_valid(df: DataFrame, key: str, valid: DataFrame, flag: str = "is_valid"
     gate = valid.select(F.col("zip_code").alias(_VALID)).distinct().withColumn(flag, F.lit(True))
     joined = df.join(gate, F.col(key) == F.col(_VALID), "left").drop(_VALID)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def union_distinct_keys(tables: list[DataFrame], key: str = "zip_code") -> DataFrame:
+    """The distinct non-null keys seen in any of the tables (one column ``key``)."""
+    stacked = tables[0].select(key)
+    for df in tables[1:]:
+        stacked = stacked.unionByName(df.select(key))
+    return stacked.where(F.col(key).isNotNull()).distinct()
+
+
+def except_keys(left: DataFrame, right: DataFrame, key: str = "zip_code") -> DataFrame:
+    """Distinct non-null keys of ``left`` that ``right`` lacks (``EXCEPT DISTINCT``)."""
+    return left.select(key).where(F.col(key).isNotNull()).subtract(right.select(key))

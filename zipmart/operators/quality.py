@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipmart.functions import is_five_chars
-from zipmart.operators.keys import drop_valid
+from zipmart.operators.keys import except_keys
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +58,7 @@ def check_key_ceiling(keys: DataFrame, key: str, ceiling: int = DEFAULT_ZIP_CEIL
 
 def check_referential(df: DataFrame, key: str, valid: DataFrame, subject: str = "fact") -> DataFrame:
     """Counts distinct non-null keys absent from ``valid`` (a ``zip_code`` table); passes at zero."""
-    distinct_keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    orphans = drop_valid(distinct_keys, key, valid)
+    orphans = except_keys(df, valid.withColumnRenamed("zip_code", key), key)
     stats = orphans.agg(F.count("*").alias("_n"))
     return stats.select(*_report("referential", subject, F.col("_n"), F.lit(0))).withColumn(
         "passed", F.col("observed") == F.col("expected")

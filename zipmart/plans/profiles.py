@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from zipmart.functions import is_five_chars, zip_from_int, zip_from_text
 from zipmart.operators import profiling, quality
-from zipmart.operators.keys import flag_valid
+from zipmart.operators.aggregates import count_distinct
+from zipmart.operators.keys import flag_valid, union_distinct_keys
 from zipmart.plans.extract import with_key_occurrences
 from zipmart.plans.star import PerZip
 from zipmart.schemas import FACT_COLUMNS, RAW_ZIP_KEYS, STAR_KEY_RULES
@@ -65,9 +66,7 @@ def install_survey_counts(installs: DataFrame) -> DataFrame:
     """Headline survey counts: rows, distinct ZIP text (null as one value), residential, self-installed."""
     return installs.agg(
         F.count("*").alias("rows"),
-        (F.count_distinct("zip_code") + F.coalesce(F.max(F.col("zip_code").isNull().cast("int")), F.lit(0))).cast("long").alias(
-            "distinct_zip_codes"
-        ),
+        count_distinct("zip_code", include_null=True).cast("long").alias("distinct_zip_codes"),
         F.count_if(F.col("customer_segment") == "RES").alias("residential"),
         F.count_if(F.col("self_installed") == 1).alias("self_installed"),
         F.count_if((F.col("self_installed") == -9999) & (F.col("installer_name") == "-9999")).alias(
@@ -192,7 +191,7 @@ def quality_report(per_zip: PerZip, fact: DataFrame, ceiling: int = quality.DEFA
         "utility": per_zip.utility_metrics,
     }
     shapes = [quality.check_key_shape(df, "zip_code", subject) for subject, df in subjects.items()]
-    all_keys = profiling.tagged_keys({s: (df, "zip_code") for s, df in subjects.items()}, key="zip_code")
+    all_keys = union_distinct_keys(list(subjects.values()), "zip_code")
     ceiling_row = quality.check_key_ceiling(all_keys, "zip_code", ceiling)
     referential = quality.check_referential(fact, "zip_code", per_zip.zipcodes)
     return quality.union_all([*shapes, ceiling_row, referential])

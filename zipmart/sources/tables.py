@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zipmart import schemas
 
@@ -34,3 +35,35 @@ class Sources:
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """All six sources from a folder holding one Parquet table per source."""
     return Sources(**{name: read_table(spark, folder, name) for name in schemas.SOURCES})
+
+
+def read_catalog_table(spark: SparkSession, table: str, columns: dict[str, Column | str]) -> DataFrame:
+    """Chosen and computed columns of a catalog table, e.g. ``{"family_homes": F.col("a") + F.col("b")}``.
+
+    The projection is part of the plan, so the scan reads only the columns used.
+    """
+    return spark.table(table).select(
+        *[(F.col(expr) if isinstance(expr, str) else expr).alias(name) for name, expr in columns.items()]
+    )
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A table of an external database read in ``partitions`` parallel range queries on a numeric column."""
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=partitions,
+        properties=properties or {},
+    )
