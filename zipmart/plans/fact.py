@@ -1,9 +1,8 @@
 """The ``solar_metrics`` fact: the four per-ZIP tables merged on ZIP code.
 
 Each input is already one row per ZIP (roofs may repeat a ZIP), so the merge
-joins small, ZIP-bounded tables.  Joining on the column name coalesces the
-key after every step, so a ZIP missing from an earlier table still meets the
-later ones.
+works on small, ZIP-bounded tables.  The key is one column throughout, so a
+ZIP missing from one input still meets the others.
 """
 
 from __future__ import annotations
@@ -44,6 +43,25 @@ def _fact_inputs(
     return u, i, c, r
 
 
+def _stack_per_zip(tables: list[DataFrame]) -> DataFrame:
+    """One row per ZIP from tables that each hold at most one row per ZIP.
+
+    The tables are stacked with the other tables' columns as nulls and grouped
+    by ZIP once, which merges them in a single shuffle instead of a chain of
+    full outer joins; every column comes from exactly one table, so ``max``
+    picks that table's value (null where it lacks the ZIP).
+    """
+    columns = [c for df in tables for c in df.columns if c != "zip_code"]
+    types = {f.name: f.dataType for df in tables for f in df.schema.fields}
+    stacked = None
+    for df in tables:
+        part = df.select(
+            "zip_code", *[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in columns]
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy("zip_code").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def build_fact(
     utility: DataFrame, installs: DataFrame, census: DataFrame, roofs: DataFrame, how: str = "full"
 ) -> DataFrame:
@@ -51,11 +69,17 @@ def build_fact(
 
     ``how='full'`` keeps every ZIP seen in any input (a column is null where its
     source lacks the ZIP); ``how='inner'`` keeps ZIPs present in all four.  A ZIP
-    appears once per roof row it has.  The join order starts from the inputs
-    with the most ZIPs.
+    appears once per roof row it has.  The three one-row-per-ZIP inputs are
+    merged by one grouped pass; only the roof table, which may repeat a ZIP,
+    is joined, and the grouped side is already partitioned by ZIP.
     """
     u, i, c, r = _fact_inputs(utility, installs, census, roofs)
-    merged = u.join(i, "zip_code", how).join(c, "zip_code", how).join(r, "zip_code", how)
+    if how == "full":
+        merged = _stack_per_zip([u, i, c]).join(r, "zip_code", "full")
+    elif how == "inner":
+        merged = u.join(i, "zip_code").join(c, "zip_code").join(r, "zip_code")
+    else:
+        raise ValueError(f"unsupported merge {how!r}: use 'full' or 'inner'")
     return merged.select(*FACT_COLUMNS)
 
 
