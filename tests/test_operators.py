@@ -277,3 +277,29 @@ def test_read_catalog_table_selects_and_computes(spark):
     spark.createDataFrame([(1, 2, 3)], "a long, b long, c long").createOrReplaceTempView("three_numbers")
     row = read_catalog_table(spark, "three_numbers", {"a": "a", "b_plus_c": F.col("b") + F.col("c")}).first()
     assert row.asDict() == {"a": 1, "b_plus_c": 5}
+
+
+def test_merge_by_key_rewrites_only_changed_keys(spark, scratch_dir):
+    import os
+
+    from zipmart.plans import refresh
+
+    stored = spark.createDataFrame(
+        [("00001", 1.0), ("00002", 2.0), ("00002", 2.5), ("00003", None)], "zip_code string, v double"
+    )
+    path = f"{scratch_dir}/keyed"
+    refresh.create_keyed_table(stored, path, "zip_code", buckets=8)
+    before = {d: os.path.getmtime(f"{path}/{d}") for d in os.listdir(path) if d.startswith(refresh.BUCKET)}
+    fresh = spark.createDataFrame(
+        [("00001", 1.0), ("00002", 2.0), ("00003", 3.0), ("00004", 4.0)], "zip_code string, v double"
+    )
+    changed = sorted(r.zip_code for r in refresh.merge_by_key(spark, path, fresh, "zip_code", buckets=8).collect())
+    assert changed == ["00002", "00003", "00004"]
+    merged = sorted(map(tuple, refresh.read_keyed_table(spark, path).collect()), key=repr)
+    assert merged == sorted(map(tuple, fresh.collect()), key=repr)
+    untouched = refresh.with_bucket(spark.createDataFrame([("00001",)], "zip_code string"), "zip_code", 8).first()
+    others = {refresh.with_bucket(spark.createDataFrame([(z,)], "zip_code string"), "zip_code", 8).first()[refresh.BUCKET]
+              for z in changed}
+    bucket_dir = f"{refresh.BUCKET}={untouched[refresh.BUCKET]}"
+    if untouched[refresh.BUCKET] not in others:
+        assert os.path.getmtime(f"{path}/{bucket_dir}") == before[bucket_dir]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from zipmart.operators.indexing import dense_index
 from zipmart.functions import ratio
 from zipmart.plans.extract import with_installer_ids
+from zipmart.session import checkpoint_root
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -48,6 +49,7 @@ def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str, buc
 
     Returns the changed keys (materialised) for reporting.
     """
+    checkpoint_root(spark)
     stored = read_keyed_table(spark, path)
     changed = changed_keys(stored, fresh, key).checkpoint(eager=True)
     touched = with_bucket(changed, key, buckets).select(BUCKET).distinct()
