@@ -19,7 +19,7 @@ from zipmart.functions import (
 from zipmart.operators import quality
 from zipmart.operators.aggregates import duplicate_row_counts, mode, ratio_of_sums
 from zipmart.operators.indexing import dense_index
-from zipmart.operators.keys import keep_valid, valid_zip_keys
+from zipmart.operators.keys import drop_valid, keep_valid, valid_zip_keys
 from zipmart.operators.ranking import top_k, with_rank
 from zipmart.plans import analytics, extract
 from zipmart.plans.fact import build_fact, join_outer_anchored
@@ -149,6 +149,8 @@ def test_keep_valid_drops_nulls_and_orphans(spark):
     rows = spark.createDataFrame([("00501",), ("94110",), ("02134",), (None,), ("99999",)], "z string")
     kept = values(keep_valid(rows, "z", valid_zip_keys(directory)), "z")
     assert sorted(kept) == ["00501", "02134"]
+    dropped = values(drop_valid(rows, "z", valid_zip_keys(directory)), "z")
+    assert sorted(dropped, key=repr) == sorted([None, "94110", "99999"], key=repr)
 
 
 def _per_zip(spark, keys):

@@ -21,11 +21,6 @@ def mode(value: str | Column) -> Column:
     return F.mode(col, True)
 
 
-def sum_or_null(value: str | Column) -> Column:
-    """Sum skipping nulls; null when the group has no non-null value."""
-    return F.sum(value)
-
-
 def ratio_of_sums(numerator: str, denominator: str, scale: float = 1.0) -> Column:
     """``sum(numerator) * scale / sum(denominator)`` with independent null-skipping sums.
 

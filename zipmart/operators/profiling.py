@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from zipmart.operators.indexing import dense_index
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def tagged_keys(tables: dict[str, tuple[DataFrame, Column | str]], tag: str = "source", key: str = "key") -> DataFrame:
@@ -108,10 +107,6 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) and f.name not in exclude]
-
-
 def long_format(df: DataFrame, columns: list[str]) -> DataFrame:
     """Unpivot numeric columns to (position, column_name, value double), nulls kept."""
     cells = F.explode(
