@@ -305,3 +305,20 @@ def test_merge_by_key_rewrites_only_changed_keys(spark, scratch_dir):
     bucket_dir = f"{refresh.BUCKET}={untouched[refresh.BUCKET]}"
     if untouched[refresh.BUCKET] not in others:
         assert os.path.getmtime(f"{path}/{bucket_dir}") == before[bucket_dir]
+
+
+def test_preview_rows_head_and_tail(spark):
+    from zipmart.operators.ranking import preview_rows
+
+    df = spark.createDataFrame([(str(i),) for i in [5, 1, 4, 2, 3]], "k string")
+    assert values(preview_rows(df, ["k"], 2), "k") == ["1", "2"]
+    assert values(preview_rows(df, ["k"], 2, last=True), "k") == ["5", "4"]
+
+
+def test_stack_by_name_fills_missing_columns(spark):
+    from zipmart.operators.ranking import stack_by_name
+
+    a = spark.createDataFrame([("1", 1.0)], "zip_code string, x double")
+    b = spark.createDataFrame([(5, "2")], "y long, zip_code string")
+    rows = sorted(map(tuple, stack_by_name([a, b]).select("zip_code", "x", "y").collect()))
+    assert rows == [("1", 1.0, None), ("2", None, 5)]

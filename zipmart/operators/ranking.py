@@ -24,3 +24,17 @@ def with_rank(top: DataFrame, measure: str, tie_keys: list[str], rank_col: str =
     """
     order: list[Column] = [F.col(measure).desc(), *[F.col(c).asc() for c in tie_keys]]
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def preview_rows(df: DataFrame, keys: list[str], n: int = 5, last: bool = False) -> DataFrame:
+    """The first (or, with ``last``, the final) ``n`` rows in ``keys`` order: a repeatable head or tail."""
+    order = [F.col(k).desc() if last else F.col(k).asc() for k in keys]
+    return df.orderBy(*order).limit(n)
+
+
+def stack_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables aligning columns by name; a column missing from a table is null there."""
+    stacked = frames[0]
+    for df in frames[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    return stacked

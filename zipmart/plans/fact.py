@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zipmart.operators.ranking import stack_by_name
 from zipmart.schemas import FACT_COLUMNS
 
 
@@ -52,13 +53,7 @@ def _stack_per_zip(tables: list[DataFrame]) -> DataFrame:
     picks that table's value (null where it lacks the ZIP).
     """
     columns = [c for df in tables for c in df.columns if c != "zip_code"]
-    types = {f.name: f.dataType for df in tables for f in df.schema.fields}
-    stacked = None
-    for df in tables:
-        part = df.select(
-            "zip_code", *[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in columns]
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    stacked = stack_by_name(tables)
     return stacked.groupBy("zip_code").agg(*[F.max(c).alias(c) for c in columns])
 
 

@@ -14,6 +14,7 @@ from zipmart.functions import is_five_chars, zip_from_int, zip_from_text
 from zipmart.operators import profiling, quality
 from zipmart.operators.aggregates import count_distinct
 from zipmart.operators.keys import flag_valid, union_distinct_keys
+from zipmart.operators.ranking import preview_rows
 from zipmart.plans.extract import with_key_occurrences
 from zipmart.plans.star import PerZip
 from zipmart.schemas import FACT_COLUMNS, RAW_ZIP_KEYS, STAR_KEY_RULES
@@ -165,7 +166,7 @@ def approx_fact_quartiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def preview_fact_rows(fact: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` fact rows with the smallest ZIP codes (text order)."""
-    return fact.orderBy("zip_code").limit(n)
+    return preview_rows(fact, ["zip_code"], n)
 
 
 def describe_source_columns(spark: SparkSession, sources: Sources, prefix: str = "zipmart_source_") -> DataFrame:
