@@ -23,6 +23,7 @@ from zipmart.operators.keys import drop_valid, keep_valid, valid_zip_keys
 from zipmart.operators.ranking import top_k, with_rank
 from zipmart.plans import analytics, extract
 from zipmart.plans.fact import build_fact, join_outer_anchored
+from zipmart.schemas import FACT
 
 
 def values(df, col="v"):
@@ -203,10 +204,13 @@ def test_cohort_keeps_same_name_in_two_states_and_quotes(spark):
         [("00001", "SPRINGFIELD", "IL"), ("00002", "SPRINGFIELD", "MO"), ("00003", "O'FALLON", "MO")],
         "zip_code string, city_name string, state_name string",
     )
-    fact = spark.createDataFrame(
+    given = spark.createDataFrame(
         [("00001", 10, 100.0), ("00002", 20, None), ("00003", 30, 300.0)],
         "zip_code string, potential_installs long, average_yearly_electric_bill double",
     )
+    fact = given.select(
+        *[F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT.fields]
+    )
     cohort = analytics.top_n_cohort(fact, zipcodes).collect()
     assert [(r.rank, r.city_name, r.state_name) for r in cohort] == [
         (1, "O'FALLON", "MO"), (2, "SPRINGFIELD", "MO"), (3, "SPRINGFIELD", "IL")
@@ -322,3 +326,11 @@ def test_stack_by_name_fills_missing_columns(spark):
     b = spark.createDataFrame([(5, "2")], "y long, zip_code string")
     rows = sorted(map(tuple, stack_by_name([a, b]).select("zip_code", "x", "y").collect()))
     assert rows == [("1", 1.0, None), ("2", None, 5)]
+
+
+def test_referential_check_counts_distinct_orphans(spark):
+    fact = spark.createDataFrame([("00001",), ("00002",), ("00002",), ("00009",), (None,)], "zip_code string")
+    dim = spark.createDataFrame([("00001",), ("00002",)], "zip_code string")
+    row = quality.check_referential(fact, "zip_code", dim).first()
+    assert (row.observed, row.expected, row.passed) == (1, 0, False)
+    assert quality.check_referential(dim, "zip_code", dim).first().passed is True

@@ -268,8 +268,7 @@ def describe_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six ZIP data-quality checks, one row each."""
-    per_zip = build_per_zip(read_sources(spark, source_dir))
-    return profiles.quality_report(per_zip, fact_of(per_zip))
+    return profiles.quality_report(build_per_zip(read_sources(spark, source_dir)))
 
 
 def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:

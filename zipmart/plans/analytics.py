@@ -3,8 +3,9 @@
 Every question joins the fact to the ZIP dimension on ``zip_code`` (inner, so
 fact rows whose ZIP is not in the dimension do not count) and treats a city
 as the exact pair ``(city_name, state_name)``.  The "cohort" is the top ten
-cities by potential installs; later questions filter to it with a semi join,
-so it never leaves the cluster as a list.
+cities by potential installs.  A cohort question is one aggregate per city
+(potential installs beside the asked measure) followed by the top-ten
+ranking, so the fact is read once and the cohort never leaves the cluster.
 """
 
 from __future__ import annotations
@@ -53,33 +54,60 @@ def top_cities_by_kw(fact: DataFrame, zipcodes: DataFrame, k: int = TOP_K) -> Da
     return top_k(per_city, "solar_potential", CITY, k).select(*CITY, "solar_potential")
 
 
+def _ranked_cities(per_city: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` cities by potential installs (cities with none left out), with their rank."""
+    ranked = per_city.where(F.col("potential_installs").isNotNull())
+    return with_rank(top_k(ranked, "potential_installs", CITY, n), "potential_installs", CITY)
+
+
+def city_summary(fact: DataFrame, zipcodes: DataFrame, installer: DataFrame | None = None) -> DataFrame:
+    """One aggregate pass over the fact per city: every market answer side by side.
+
+    Sums and means skip nulls (null when a city has no value); with
+    ``installer`` each fact row also votes for its primary installer's primary
+    manufacturer ('-9999' and null are no vote).  Catalyst drops the
+    aggregates a caller does not select.
+    """
+    rows = city_facts(fact, zipcodes)
+    if installer is not None:
+        rows = _manufacturer_votes(rows, installer, "left")
+    measures = [
+        F.sum("potential_installs").alias("potential_installs"),
+        F.sum("kw_median").alias("solar_potential"),
+        F.avg("average_yearly_electric_bill").alias("average_bill"),
+        F.avg("median_income").alias("average_median_income"),
+        F.count("*").alias("zip_rows"),
+    ]
+    if installer is not None:
+        measures.insert(4, mode("vote").alias("module_manufacturer"))
+    return rows.groupBy(*CITY).agg(*measures)
+
+
 def top_n_cohort(fact: DataFrame, zipcodes: DataFrame, n: int = COHORT_SIZE) -> DataFrame:
     """The first ``n`` cities of the potential-installs ranking with their rank from 1."""
-    top = top_cities_by_installs(fact, zipcodes, n)
-    ranked = with_rank(top, "potential_installs", CITY)
-    return ranked.select("rank", *CITY, "potential_installs")
-
+    per_city = _city_sum(fact, zipcodes, "potential_installs", "potential_installs")
+    return _ranked_cities(per_city, n).select("rank", *CITY, "potential_installs")
 
-def _in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    return rows.join(cohort.select(*CITY), CITY, "left_semi")
 
+def _cohort_answer(summary: DataFrame, measure: str, n: int = COHORT_SIZE) -> DataFrame:
+    """The cohort cities (ranked) with one measure from the same per-city pass."""
+    return _ranked_cities(summary, n).select("rank", *CITY, measure)
 
-def _cohort_mean(fact: DataFrame, zipcodes: DataFrame, cohort: DataFrame, measure: str, alias: str) -> DataFrame:
-    rows = _in_cohort(city_facts(fact.where(F.col(measure).isNotNull()), zipcodes), cohort)
-    return rows.groupBy(*CITY).agg(F.avg(measure).alias(alias))
 
+def cohort_average_bill(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
+    """Unweighted mean yearly electric bill over each cohort city's ZIPs (row order open).
 
-def cohort_average_bill(fact: DataFrame, zipcodes: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
-    """Unweighted mean yearly electric bill over each cohort city's ZIPs (row order open)."""
-    cohort = cohort if cohort is not None else top_n_cohort(fact, zipcodes)
-    return _cohort_mean(fact, zipcodes, cohort, "average_yearly_electric_bill", "average_bill")
+    Cities whose ZIPs carry no bill have no row.
+    """
+    answer = _cohort_answer(city_summary(fact, zipcodes), "average_bill")
+    return answer.where(F.col("average_bill").isNotNull()).select(*CITY, "average_bill")
 
 
-def cohort_average_income(fact: DataFrame, zipcodes: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+def cohort_average_income(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Mean ZIP-level median income per cohort city, highest first, ties by city."""
-    cohort = cohort if cohort is not None else top_n_cohort(fact, zipcodes)
-    means = _cohort_mean(fact, zipcodes, cohort, "median_income", "average_median_income")
-    return means.orderBy(F.col("average_median_income").desc(), *CITY)
+    answer = _cohort_answer(city_summary(fact, zipcodes), "average_median_income")
+    present = answer.where(F.col("average_median_income").isNotNull()).select(*CITY, "average_median_income")
+    return present.orderBy(F.col("average_median_income").desc(), *CITY)
 
 
 def _manufacturer_votes(rows: DataFrame, installer: DataFrame, how: str) -> DataFrame:
@@ -93,35 +121,30 @@ def _manufacturer_votes(rows: DataFrame, installer: DataFrame, how: str) -> Data
     return joined.withColumn("vote", vote).drop("_installer_id", "_vote")
 
 
-def cohort_top_manufacturer(
-    fact: DataFrame, zipcodes: DataFrame, installer: DataFrame, cohort: DataFrame | None = None
-) -> DataFrame:
+def cohort_top_manufacturer(fact: DataFrame, zipcodes: DataFrame, installer: DataFrame) -> DataFrame:
     """Per cohort city, the module manufacturer most often primary among its ZIPs' primary installers."""
-    cohort = cohort if cohort is not None else top_n_cohort(fact, zipcodes)
-    rows = _in_cohort(city_facts(fact, zipcodes), cohort)
-    votes = _manufacturer_votes(rows, installer, "inner").where(F.col("vote").isNotNull())
-    labelled = votes.withColumn("city_state", city_label(F.col("city_name"), F.col("state_name")))
-    return labelled.groupBy("city_state").agg(mode("vote").alias("module_manufacturer"))
+    answer = _cohort_answer(city_summary(fact, zipcodes, installer), "module_manufacturer")
+    return answer.where(F.col("module_manufacturer").isNotNull()).select(
+        city_label(F.col("city_name"), F.col("state_name")).alias("city_state"), "module_manufacturer"
+    )
 
 
-def in_rank_order(cohort: DataFrame, answer: DataFrame, measure: str) -> DataFrame:
-    """Present one per-city answer in the cohort's rank order; null where the answer lacks a city."""
-    joined = cohort.join(answer.select(*CITY, measure), CITY, "left")
-    return joined.orderBy("rank").select(
+def in_rank_order(ranked: DataFrame, measure: str) -> DataFrame:
+    """Present one per-city answer of the ranked cohort in rank order (null where a city has no value)."""
+    return ranked.orderBy("rank").select(
         "rank", city_label(F.col("city_name"), F.col("state_name")).alias("city_state"), measure
     )
 
 
 def cohort_bill_in_rank_order(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Each cohort city's mean bill, listed in potential-installs rank order."""
-    cohort = top_n_cohort(fact, zipcodes)
-    return in_rank_order(cohort, cohort_average_bill(fact, zipcodes, cohort), "average_bill")
+    return in_rank_order(_cohort_answer(city_summary(fact, zipcodes), "average_bill"), "average_bill")
 
 
 def cohort_income_in_rank_order(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Each cohort city's mean median income, listed in potential-installs rank order."""
-    cohort = top_n_cohort(fact, zipcodes)
-    return in_rank_order(cohort, cohort_average_income(fact, zipcodes, cohort), "average_median_income")
+    answer = _cohort_answer(city_summary(fact, zipcodes), "average_median_income")
+    return in_rank_order(answer, "average_median_income")
 
 
 def city_market_scorecard(fact: DataFrame, zipcodes: DataFrame, installer: DataFrame) -> DataFrame:
@@ -129,14 +152,14 @@ def city_market_scorecard(fact: DataFrame, zipcodes: DataFrame, installer: DataF
 
     Restricted to the cohort, each column agrees with the cohort questions.
     """
-    rows = _manufacturer_votes(city_facts(fact, zipcodes), installer, "left")
-    return rows.groupBy(*CITY).agg(
-        F.sum("potential_installs").alias("potential_installs"),
-        F.sum("kw_median").alias("solar_potential"),
-        F.avg("average_yearly_electric_bill").alias("average_bill"),
-        F.avg("median_income").alias("average_median_income"),
-        mode("vote").alias("module_manufacturer"),
-        F.count("*").alias("zip_rows"),
+    return city_summary(fact, zipcodes, installer).select(
+        *CITY,
+        "potential_installs",
+        "solar_potential",
+        "average_bill",
+        "average_median_income",
+        "module_manufacturer",
+        "zip_rows",
     )
 
 

@@ -109,8 +109,13 @@ def install_summary(aggregates: DataFrame) -> DataFrame:
 
 
 def with_installer_ids(summary: DataFrame, installer_dim: DataFrame) -> DataFrame:
-    """Per-ZIP install metrics with the primary installer's ID from the installer dimension."""
-    ids = installer_dim.select("installer_name", "installer_id")
+    """Per-ZIP install metrics with the primary installer's ID from the installer dimension.
+
+    The lookup side is grouped by name, which makes its uniqueness visible to
+    Catalyst: a job that never reads ``primary_installer_id`` then drops the
+    join, and with it the whole installer numbering.
+    """
+    ids = installer_dim.groupBy("installer_name").agg(F.min("installer_id").alias("installer_id"))
     return summary.join(ids, "installer_name", "left").select(
         "zip_code",
         "battery_system_fraction",

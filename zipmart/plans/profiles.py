@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zipmart.functions import is_five_chars, zip_from_int, zip_from_text
 from zipmart.operators import profiling, quality
 from zipmart.operators.aggregates import count_distinct
-from zipmart.operators.keys import flag_valid, union_distinct_keys
+from zipmart.operators.keys import flag_valid
 from zipmart.operators.ranking import preview_rows
 from zipmart.plans.extract import with_key_occurrences
 from zipmart.plans.star import PerZip
@@ -183,19 +183,50 @@ def describe_source_columns(spark: SparkSession, sources: Sources, prefix: str =
     return described.withColumn("table_name", F.substring(F.col("table_name"), len(prefix) + 1, 1 << 16))
 
 
-def quality_report(per_zip: PerZip, fact: DataFrame, ceiling: int = quality.DEFAULT_ZIP_CEILING) -> DataFrame:
-    """The six ZIP checks: key shape of the four per-ZIP tables, the ZIP ceiling, and referential integrity."""
+def quality_report(per_zip: PerZip, ceiling: int = quality.DEFAULT_ZIP_CEILING) -> DataFrame:
+    """The six ZIP checks: key shape of the four per-ZIP tables, the ZIP ceiling, and referential integrity.
+
+    One pass: the four tables' ZIPs are stacked with their subject, flagged
+    against the ZIP dimension (a broadcast-sized table), and one rollup
+    aggregate yields each subject's counts and the totals.  The fact holds
+    exactly the ZIPs of the four tables, so its orphans are the stacked ZIPs
+    missing from the dimension.
+    """
     subjects = {
         "roofs": per_zip.roof_metrics,
         "census": per_zip.census_metrics,
         "installs": per_zip.install_metrics,
         "utility": per_zip.utility_metrics,
     }
-    shapes = [quality.check_key_shape(df, "zip_code", subject) for subject, df in subjects.items()]
-    all_keys = union_distinct_keys(list(subjects.values()), "zip_code")
-    ceiling_row = quality.check_key_ceiling(all_keys, "zip_code", ceiling)
-    referential = quality.check_referential(fact, "zip_code", per_zip.zipcodes)
-    return quality.union_all([*shapes, ceiling_row, referential])
+    stacked = profiling.tagged_keys({s: (df, "zip_code") for s, df in subjects.items()}, tag="subject", key="zip_code")
+    flagged = flag_valid(stacked, "zip_code", per_zip.zipcodes, "_in_dim")
+    zip_code = F.col("zip_code")
+    stats = flagged.rollup("subject").agg(
+        F.grouping("subject").alias("_total"),
+        F.count("*").alias("_rows"),
+        F.count_distinct(F.when(is_five_chars(zip_code), zip_code)).alias("_five"),
+        F.count_distinct(zip_code).alias("_distinct"),
+        F.count_distinct(F.when(~F.col("_in_dim"), zip_code)).alias("_orphans"),
+    )
+
+    def report(rows: DataFrame, check: str, subject, observed: str, expected, passed) -> DataFrame:
+        return rows.select(
+            F.lit(check).alias("check"),
+            (F.lit(subject) if isinstance(subject, str) else subject).alias("subject"),
+            F.col(observed).cast("long").alias("observed"),
+            expected.cast("long").alias("expected"),
+            passed.alias("passed"),
+        )
+
+    per_subject = stats.where(F.col("_total") == 0)
+    totals = stats.where(F.col("_total") == 1)
+    return quality.union_all(
+        [
+            report(per_subject, "key_shape", F.col("subject"), "_five", F.col("_rows"), F.col("_five") == F.col("_rows")),
+            report(totals, "key_ceiling", "all_sources", "_distinct", F.lit(ceiling), F.col("_distinct") <= ceiling),
+            report(totals, "referential", "fact", "_orphans", F.lit(0), F.col("_orphans") == 0),
+        ]
+    )
 
 
 def check_star_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -76,7 +76,7 @@ def run_etl(
             installer=per_zip.installer,
         )
         tables = star.as_dict()
-        report = profiles.quality_report(per_zip, fact, ceiling).collect()
+        report = profiles.quality_report(per_zip, ceiling).collect()
         key_rules = profiles.check_star_keys(tables).collect()
         failed = quality.enforce(report, on_failure, "ZIP quality check")
         failed += quality.enforce(key_rules, on_failure, "star key rule")
