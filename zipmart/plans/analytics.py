@@ -172,15 +172,14 @@ def installer_market_share(fact: DataFrame, installer: DataFrame) -> DataFrame:
     """
     primaries = fact.where(F.col("primary_installer_id").isNotNull()).select("zip_code", "primary_installer_id").distinct()
     per_installer = primaries.groupBy("primary_installer_id").agg(F.count("*").alias("zips"))
-    # One row: the number of ZIPs that have a primary installer.
-    total = primaries.agg(F.count("*").alias("_all")).withColumn("_one", F.lit(1))
-    shares = per_installer.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
-    named = shares.join(
+    # The number of ZIPs with a primary installer, as a scalar subquery evaluated once.
+    total = primaries.agg(F.count("*")).scalar()
+    named = per_installer.join(
         installer.select(F.col("installer_id").alias("primary_installer_id"), "installer_name"), "primary_installer_id"
     )
     return named.select(
         F.col("primary_installer_id").alias("installer_id"),
         "installer_name",
         "zips",
-        (F.col("zips") / F.col("_all")).alias("share"),
+        (F.col("zips") / total).alias("share"),
     ).orderBy(F.col("zips").desc(), "installer_name")
