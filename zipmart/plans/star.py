@@ -1,8 +1,9 @@
 """Assembling the star schema from the six sources.
 
-``build_star`` is lazy apart from the installer IDs (and, when asked for, the
-fact IDs), which need one materialisation each; see
-:func:`zipmart.operators.indexing.dense_index`.
+``build_star`` is lazy: nothing runs until a table is read.  The survey
+aggregates and the sorted frames behind the installer and fact IDs are
+persisted when first computed, so every question in a session shares them
+(see :func:`zipmart.operators.indexing.dense_index`).
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def build_star(sources: Sources, with_ids: bool = True) -> Star:
     """All four star tables from the six sources.
 
     Without ``with_ids`` the fact lacks the ``id`` column, which the analytic
-    questions never read; computing it costs one extra materialisation.
+    questions never read; numbering the fact costs one extra sort.
     """
     per_zip = build_per_zip(sources)
     fact = fact_of(per_zip)

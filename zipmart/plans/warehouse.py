@@ -4,8 +4,8 @@
 fact, checks ZIP quality, stages the four tables as CSV and reloads the
 catalog tables.  The per-ZIP tables feed the fact, the checks and the
 utility dimension, so they are persisted for the run (Spark recomputes a
-lost cached block from its lineage); the fact is materialised once when its
-IDs are assigned.
+lost cached block from its lineage); the fact is sorted and cached once when
+its IDs are assigned.  All caches are released when the load is done.
 """
 
 from __future__ import annotations
