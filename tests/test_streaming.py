@@ -65,8 +65,11 @@ def test_stream_with_restart_equals_batch_metrics(spark, scratch_dir):
     early.repartition(2).write.mode("append").parquet(inbox)
     start_install_metrics_stream(spark, inbox, directory, checkpoint, output, files_per_batch=1).awaitTermination()
     late.repartition(2).write.mode("append").parquet(inbox)
-    start_install_metrics_stream(spark, inbox, directory, checkpoint, output, files_per_batch=1).awaitTermination()
+    start_install_metrics_stream(
+        spark, inbox, directory, checkpoint, output, files_per_batch=1, table_name="streamed_install_metrics"
+    ).awaitTermination()
     got = sorted(normalise(spark.read.parquet(output).collect()))
+    assert sorted(normalise(spark.table("streamed_install_metrics").collect())) == got
     want = sorted(normalise(_batch_metrics(spark, survey, directory).collect()))
     assert got == want
     by_zip = {r.zip_code: r for r in spark.read.parquet(output).collect()}

@@ -42,11 +42,14 @@ def start_install_metrics_stream(
     output_path: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    table_name: str | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the stream from Parquet survey files arriving in ``input_dir``.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running.  ``files_per_batch`` bounds each micro-batch.
+    With ``table_name`` the result is also a catalog table over ``output_path``,
+    refreshed after every batch.
     """
     reader = spark.readStream.schema(INSTALLS)
     if files_per_batch:
@@ -59,6 +62,9 @@ def start_install_metrics_stream(
         install_metrics_from_counts(batch, cached).write.mode("overwrite").parquet(output_path)
         for frame in cached:
             frame.unpersist()
+        if table_name:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{output_path}'")
+            spark.catalog.refreshTable(table_name)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
