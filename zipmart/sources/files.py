@@ -1,26 +1,28 @@
-"""Small filesystem queries through the Hadoop filesystem of the session.
+"""Small filesystem queries through Spark's own file listing.
 
 Paths may be on any Hadoop-supported filesystem (local, HDFS, object stores),
-so existence checks go through Hadoop rather than the local OS.
+so existence is asked of Spark's file source rather than the local OS.
+Resolving a path lists it; no job runs.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Written by Spark's file committer only after a write job has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _path(spark, path)
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` names an existing file or folder."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
