@@ -73,7 +73,7 @@ def stage_star_csv(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     written = {}
     for table, df in tables.items():
         path = f"{root.rstrip('/')}/{table}"
-        write_csv(df.select(*STAR[table].fieldNames()), path)
+        write_csv(df.select(*STAR[table].fieldNames()), path, mode="overwrite")
         written[table] = read_staged(spark, path, table)
     return _row_counts(written, "rows_written")
 
