@@ -177,3 +177,44 @@ def test_declared_schema_csv_keeps_leading_zeros(spark, scratch_dir):
     _write_text(f"{scratch_dir}/zips/a.csv", 'zip,n\n00501,1\n"",\n,3\n', "utf-8")
     rows = sorted(read_csv(spark, f"{scratch_dir}/zips", schema).collect(), key=lambda r: (r.n is None, r.n))
     assert [tuple(r) for r in rows] == [("00501", 1), (None, 3), ("", None)]
+
+
+def test_workbook_with_shared_strings_and_skipped_cells(spark, scratch_dir):
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    strings = ["Utility Characteristics", "RESIDENTIAL", "Customers", "Utility Number", "Utility Name", "Count", "Gamma Co-op", "."]
+    shared = "".join(f"<si><t>{escape(t)}</t></si>" for t in strings)
+
+    def s(ref, index):
+        return f'<c r="{ref}" t="s"><v>{index}</v></c>'
+
+    rows = [
+        f'<row r="1">{s("A1", 0)}{s("C1", 1)}</row>',
+        f'<row r="2">{s("C2", 2)}</row>',
+        f'<row r="3">{s("A3", 3)}{s("B3", 4)}{s("C3", 5)}</row>',
+        # Made-up utilities: a shared-string name, a number kept as text, a skipped cell.
+        f'<row r="4"><c r="A4"><v>10</v></c>{s("B4", 6)}<c r="C4"><v>1234</v></c></row>',
+        f'<row r="5"><c r="A5"><v>11</v></c>{s("C5", 7)}</row>',
+    ]
+    sheet = f'<worksheet xmlns="{main}"><sheetData>{"".join(rows)}</sheetData></worksheet>'
+    os.makedirs(f"{scratch_dir}/shared")
+    with zipfile.ZipFile(f"{scratch_dir}/shared/book.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}"><Relationship Id="rId7" Type="{rel}/worksheet" Target="/xl/worksheets/data.xml"/></Relationships>')
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{shared}</sst>')
+        book.writestr("xl/worksheets/data.xml", sheet)
+    headers = {
+        ("Utility Characteristics", "", "Utility Number"): "utility_number",
+        ("Utility Characteristics", "", "Utility Name"): "utility_name",
+        ("RESIDENTIAL", "Customers", "Count"): "residential_customers_count",
+    }
+    schema = T.StructType(
+        [
+            T.StructField("utility_number", T.LongType()),
+            T.StructField("utility_name", T.StringType()),
+            T.StructField("residential_customers_count", T.StringType()),
+        ]
+    )
+    rows = sorted(tuple(r) for r in scan_workbooks(spark, f"{scratch_dir}/shared", schema, headers).collect())
+    assert rows == [(10, "Gamma Co-op", "1234"), (11, None, ".")]
