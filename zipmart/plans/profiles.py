@@ -119,10 +119,13 @@ def orphan_zips_by_source(sources: Sources, valid: DataFrame) -> DataFrame:
         }
     )
     flagged = flag_valid(keys, "key", valid, "_valid")
-    return flagged.groupBy("source").agg(
-        F.count_distinct("key").alias("distinct_keys"),
-        F.count_distinct(F.when(~F.col("_valid"), F.col("key"))).alias("orphan_keys"),
-        F.count_if(~F.col("_valid")).alias("orphan_rows"),
+    # Two levels instead of two distinct counts: rows per (source, key) are
+    # combined map-side first, so the survey is never expanded per count.
+    per_key = flagged.groupBy("source", "key", "_valid").agg(F.count("*").alias("_rows"))
+    return per_key.groupBy("source").agg(
+        F.count("key").alias("distinct_keys"),
+        F.count_if(F.col("key").isNotNull() & ~F.col("_valid")).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
     )
 
 
