@@ -334,3 +334,17 @@ def test_referential_check_counts_distinct_orphans(spark):
     row = quality.check_referential(fact, "zip_code", dim).first()
     assert (row.observed, row.expected, row.passed) == (1, 0, False)
     assert quality.check_referential(dim, "zip_code", dim).first().passed is True
+
+
+def test_star_key_rules_report_every_rule_even_for_empty_tables(spark):
+    from zipmart.plans.profiles import check_star_keys
+    from zipmart.schemas import STAR
+
+    tables = {name: spark.createDataFrame([], schema) for name, schema in STAR.items()}
+    tables["installer"] = spark.createDataFrame([(0, "a", None), (0, "b", None)], STAR["installer"])
+    rows = {(r.rule, r.table_name, r.column_name): r for r in check_star_keys(tables).collect()}
+    assert len(rows) == 5
+    assert rows[("primary_key", "solar_metrics", "id")].passed is True
+    assert rows[("primary_key", "solar_metrics", "id")].rows == 0
+    bad = rows[("primary_key", "installer", "installer_id")]
+    assert (bad.rows, bad.non_null, bad.distinct_values, bad.passed) == (2, 2, 1, False)

@@ -14,7 +14,7 @@ from zipmart.functions import is_five_chars, zip_from_int, zip_from_text
 from zipmart.operators import profiling, quality
 from zipmart.operators.aggregates import count_distinct
 from zipmart.operators.keys import flag_valid
-from zipmart.operators.ranking import preview_rows
+from zipmart.operators.ranking import preview_rows, stack_by_name
 from zipmart.plans.extract import with_key_occurrences
 from zipmart.plans.star import PerZip
 from zipmart.schemas import FACT_COLUMNS, RAW_ZIP_KEYS, STAR_KEY_RULES
@@ -233,10 +233,38 @@ def quality_report(per_zip: PerZip, ceiling: int = quality.DEFAULT_ZIP_CEILING)
 
 
 def check_star_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """The declared primary keys and not-null column of the four star tables, one row per rule."""
-    return quality.union_all(
-        [quality.key_rule(tables[table], table, column, rule) for rule, table, column in STAR_KEY_RULES]
+    """The declared primary keys and not-null column of the four star tables, one row per rule.
+
+    All rules are counted in one aggregate over the stacked key values (as
+    text, which keeps distinct values distinct); the rule list is joined back
+    so a table with no rows still reports, and passes.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    stacked = stack_by_name(
+        [
+            tables[table].select(
+                F.lit(rule).alias("rule"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("_value"),
+            )
+            for rule, table, column in STAR_KEY_RULES
+        ]
+    )
+    counts = stacked.groupBy("rule", "table_name", "column_name").agg(
+        F.count("*").alias("rows"),
+        F.count("_value").alias("non_null"),
+        F.count_distinct("_value").alias("distinct_values"),
+    )
+    rules = spark.createDataFrame(STAR_KEY_RULES, "rule string, table_name string, column_name string")
+    joined = rules.join(counts, ["rule", "table_name", "column_name"], "left")
+    filled = joined.select(
+        "rule", "table_name", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "non_null", "distinct_values")],
     )
+    primary = (F.col("rows") == F.col("non_null")) & (F.col("non_null") == F.col("distinct_values"))
+    passed = F.when(F.col("rule") == "primary_key", primary).otherwise(F.col("rows") == F.col("non_null"))
+    return filled.withColumn("passed", passed)
 
 
 def check_join_fanout(subjects: dict[str, tuple[DataFrame, str]]) -> DataFrame:
