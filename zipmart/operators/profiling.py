@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipmart.operators.indexing import dense_index
+from zipmart.operators.ranking import sort_small
 
 
 
@@ -186,7 +187,7 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         ],
     )
     names = spark.createDataFrame(list(enumerate(columns)), "position int, column_name string")
-    out = names.join(stats, "position", "left").join(quartiles, "position", "left").orderBy("position")
+    out = sort_small(names.join(stats, "position", "left").join(quartiles, "position", "left"), "position")
     return out.select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).alias("count"),
@@ -209,7 +210,7 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -
     cells = long_format(df, columns)
     approx = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     stats = cells.groupBy("position", "column_name").agg(F.count("value").alias("count"), approx.alias("_q"))
-    return stats.orderBy("position").select(
+    return sort_small(stats, "position").select(
         "column_name",
         "count",
         F.col("_q")[0].alias("q25"),

@@ -38,3 +38,12 @@ def stack_by_name(frames: list[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         stacked = stacked.unionByName(df, allowMissingColumns=True)
     return stacked
+
+
+def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Order a result known to be small (one row per column, per cohort city) inside one partition.
+
+    Avoids the sampling job and range shuffle of a global sort; only for
+    results whose size has a fixed bound.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zipmart.functions import city_label, is_text_sentinel
 from zipmart.operators.aggregates import mode
-from zipmart.operators.ranking import top_k, with_rank
+from zipmart.operators.ranking import sort_small, top_k, with_rank
 
 CITY = ["city_name", "state_name"]
 TOP_K = 100
@@ -107,7 +107,7 @@ def cohort_average_income(fact: DataFrame, zipcodes: DataFrame) -> DataFrame:
     """Mean ZIP-level median income per cohort city, highest first, ties by city."""
     answer = _cohort_answer(city_summary(fact, zipcodes), "average_median_income")
     present = answer.where(F.col("average_median_income").isNotNull()).select(*CITY, "average_median_income")
-    return present.orderBy(F.col("average_median_income").desc(), *CITY)
+    return sort_small(present, F.col("average_median_income").desc(), *CITY)
 
 
 def _manufacturer_votes(rows: DataFrame, installer: DataFrame, how: str) -> DataFrame:
@@ -131,7 +131,7 @@ def cohort_top_manufacturer(fact: DataFrame, zipcodes: DataFrame, installer: Dat
 
 def in_rank_order(ranked: DataFrame, measure: str) -> DataFrame:
     """Present one per-city answer of the ranked cohort in rank order (null where a city has no value)."""
-    return ranked.orderBy("rank").select(
+    return sort_small(ranked, "rank").select(
         "rank", city_label(F.col("city_name"), F.col("state_name")).alias("city_state"), measure
     )
 
