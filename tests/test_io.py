@@ -83,6 +83,7 @@ def test_snapshot_hit_equals_recompute_and_partial_is_ignored(spark, scratch_dir
 
 
 def test_stage_and_bulk_load_star_tables(spark, scratch_dir):
+    # Made-up dimension rows with quotes, commas, accents and nulls.
     tables = {
         "zipcodes": spark.createDataFrame(
             [("00501", "HOLTSVILLE", "NY", 40.8, -73.0), ("02134", "O'NEIL, \"X\"", None, None, None)],

@@ -144,6 +144,7 @@ def test_dense_index_over_many_partitions_is_dense(spark):
 
 
 def test_keep_valid_drops_nulls_and_orphans(spark):
+    # A made-up directory: decommission flags invented for the test.
     directory = spark.createDataFrame(
         [(501, False), (94110, True), (2134, None)], "zipcode long, decommissioned boolean"
     )
@@ -200,6 +201,7 @@ def test_top_k_breaks_ties_by_keys(spark):
 
 
 def test_cohort_keeps_same_name_in_two_states_and_quotes(spark):
+    # Made-up ZIPs and figures; only the city names are real.
     zipcodes = spark.createDataFrame(
         [("00001", "SPRINGFIELD", "IL"), ("00002", "SPRINGFIELD", "MO"), ("00003", "O'FALLON", "MO")],
         "zip_code string, city_name string, state_name string",

@@ -19,6 +19,7 @@ from zipmart.streaming.install_metrics import start_install_metrics_stream
 
 
 def _directory(spark):
+    # A made-up three-ZIP directory (real place names, invented flags).
     rows = [(501, "HOLTSVILLE", "NY", False), (94110, "SAN FRANCISCO", "CA", False), (2134, "ALLSTON", "MA", True)]
     base = spark.createDataFrame(rows, "zipcode long, city string, state string, decommissioned boolean")
     return base.select(*[
