@@ -19,7 +19,8 @@ _VALID = "_valid_zip"
 def is_active(decommissioned: Column | None = None) -> Column:
     """True for directory rows that are not decommissioned (null counts as active)."""
     flag = decommissioned if decommissioned is not None else F.col("decommissioned")
-    return ~F.coalesce(flag, F.lit(False))
+    # Written as IS NULL OR = false so that Parquet scans can take it as a pushed filter.
+    return flag.isNull() | (flag == F.lit(False))
 
 
 def valid_zip_keys(zip_directory: DataFrame) -> DataFrame:
