@@ -98,3 +98,23 @@ def test_ingest_reads_each_file_once(spark, scratch_dir):
     assert ingested == [1, 2, 3, 3, 4, 5, 8]
     zips = {r.system_id: r.zip_code for r in spark.read.parquet(table).collect()}
     assert zips[1] == "00501" and zips[2] == "00501"
+
+
+def test_stream_stopped_mid_way_resumes_without_loss_or_double_count(spark, scratch_dir):
+    import time
+
+    directory = _directory(spark)
+    survey = _survey(spark, ROWS)
+    inbox, checkpoint, output = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/out"
+    survey.repartition(4).write.mode("append").parquet(inbox)
+    running = start_install_metrics_stream(
+        spark, inbox, directory, checkpoint, output, files_per_batch=1, available_now=False, trigger_interval="1 second"
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("batchId", -1) >= 0 for p in running.recentProgress):
+        time.sleep(0.5)
+    running.stop()
+    assert any(p.get("batchId", -1) >= 0 for p in running.recentProgress)
+    start_install_metrics_stream(spark, inbox, directory, checkpoint, output, files_per_batch=1).awaitTermination()
+    got = sorted(normalise(spark.read.parquet(output).collect()))
+    assert got == sorted(normalise(_batch_metrics(spark, survey, directory).collect()))

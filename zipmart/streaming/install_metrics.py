@@ -43,11 +43,13 @@ def start_install_metrics_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     table_name: str | None = None,
+    trigger_interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Start (or resume) the stream from Parquet survey files arriving in ``input_dir``.
 
     With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running.  ``files_per_batch`` bounds each micro-batch.
+    otherwise it runs a micro-batch every ``trigger_interval``.  ``files_per_batch``
+    bounds each micro-batch.
     With ``table_name`` the result is also a catalog table over ``output_path``,
     refreshed after every batch.
     """
@@ -67,5 +69,5 @@ def start_install_metrics_stream(
             spark.catalog.refreshTable(table_name)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
