@@ -118,3 +118,25 @@ def test_stream_stopped_mid_way_resumes_without_loss_or_double_count(spark, scra
     start_install_metrics_stream(spark, inbox, directory, checkpoint, output, files_per_batch=1).awaitTermination()
     got = sorted(normalise(spark.read.parquet(output).collect()))
     assert got == sorted(normalise(_batch_metrics(spark, survey, directory).collect()))
+
+
+def test_ingest_stopped_mid_way_resumes_each_file_once(spark, scratch_dir):
+    import time
+
+    directory = _directory(spark)
+    survey = _survey(spark, ROWS)
+    inbox, checkpoint, table = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/table"
+    write_csv(survey.repartition(4), f"{scratch_dir}/files", encoding=LATIN_1)
+    os.makedirs(inbox)
+    for number, name in enumerate(sorted(f for f in os.listdir(f"{scratch_dir}/files") if f.endswith(".csv"))):
+        shutil.copy(f"{scratch_dir}/files/{name}", f"{inbox}/part{number}.csv")
+    running = start_ingest(
+        spark, inbox, directory, checkpoint, table, files_per_batch=1, available_now=False, trigger_interval="1 second"
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("batchId", -1) >= 0 for p in running.recentProgress):
+        time.sleep(0.5)
+    running.stop()
+    start_ingest(spark, inbox, directory, checkpoint, table, files_per_batch=1).awaitTermination()
+    ingested = sorted(r.system_id for r in spark.read.parquet(table).collect())
+    assert ingested == [1, 2, 3, 3, 4, 5, 8]
