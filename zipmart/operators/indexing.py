@@ -7,18 +7,18 @@ table, each row takes its position inside its partition from
 per partition) become starting offsets, and ``id = offset + position``.
 
 Both the counts and the positions must come from the same partitioning, so
-the sorted table is persisted: every later use reads one cached RDD whose
-range partitioner was fixed when it was built.  A cached block lost with an
-executor is recomputed from that same RDD (same partitioner, same rows), so
-the numbering stays dense and consistent.  Nothing runs until the result is used.
+the sorted table is checkpointed in the session's shared folder.  Its plan is
+cut there: clearing Spark's cache or losing an executor cannot sort it anew
+with other partition bounds.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipmart.session import checkpoint_root
+
 _TAG = "_row_tag"
 _PART = "_row_part"
 _OFFSET = "_row_offset"
@@ -32,19 +32,15 @@ def dense_index(
     order_by: list[str | Column],
     id_col: str = "id",
     first: int = 0,
-    cached: list[DataFrame] | None = None,
 ) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows ``first, first+1, ...`` in ``order_by`` order.
 
     Rows that tie on ``order_by`` get distinct IDs in an unspecified order.
-    The persisted sorted input is appended to ``cached`` when given, so a
-    caller that has written the result can release it with ``unpersist()``.
     """
     columns = df.columns
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached is not None:
-        cached.append(ordered)
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint(eager=False)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count("*").alias("_n"))
