@@ -10,17 +10,19 @@ load, snapshots, exports) write under the session's checkpoint directory.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zipmart.operators.keys import valid_zip_keys
-from zipmart.plans import analytics, extract, profiles, warehouse
-from zipmart.session import checkpoint_root, work_path
+from zipmart.plans import analytics, extract, profiles, warehouse, warehouse_sql
+from zipmart.schemas import SOURCES
+from zipmart.session import checkpoint_root, lasting_root, work_path
 from zipmart.sinks import star as star_tables
-from zipmart.sources.snapshot import read_through_snapshot
+from zipmart.sources.snapshot import content_key, read_through_snapshot
 from zipmart.plans.fact import join_outer_anchored as _anchored_merge
 from zipmart.plans.star import build_per_zip, build_star, fact_of
-from zipmart.sources.tables import read_sources
+from zipmart.sources.tables import read_catalog_table, read_sources, read_table, stored_sources
 
 
 def _valid(spark: SparkSession, source_dir: str):
@@ -263,7 +265,7 @@ def preview_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def describe_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source's columns with position, type and nullability, without reading rows."""
-    return profiles.describe_source_columns(spark, read_sources(spark, source_dir))
+    return profiles.describe_source_columns(spark, stored_sources(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,9 +292,10 @@ def _warehouse_location(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/{WAREHOUSE_DATABASE}.db"
 
 
-def _snapshot_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/snapshots/{digest}/{name}"
+def _snapshot_path(spark: SparkSession, source_dir: str, name: str, tables: Iterable[str]) -> str:
+    """Where the result of ``name`` over the present content of ``tables`` is kept, across sessions."""
+    key = content_key(spark, [f"{source_dir.rstrip('/')}/{table}.parquet" for table in tables])
+    return f"{lasting_root(spark)}/snapshots/{name}-{key}"
 
 
 def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,19 +319,60 @@ def check_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the four star tables as CSV folders with a header; returns rows written per table."""
     star = build_star(read_sources(spark, source_dir), with_ids=True)
-    return star_tables.stage_star_csv(spark, star.as_dict(), work_path(spark, "staged"))
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return star_tables.stage_star_csv(spark, star.as_dict(), f"{lasting_root(spark)}/exports/{digest}")
+
+
+def census_snapshot_reuse(spark: SparkSession, source_dir: str, load: bool = True, save: bool = True) -> DataFrame:
+    """Census metrics from a committed snapshot of the same inputs when one exists, else computed and saved."""
+    path = _snapshot_path(spark, source_dir, "census_metrics", ["census_zip", "zip_directory"])
+    return read_through_snapshot(spark, lambda: build_census_metrics(spark, source_dir), path, load, save)
+
+
+def roof_snapshot_reuse(spark: SparkSession, source_dir: str, load: bool = True, save: bool = True) -> DataFrame:
+    """Roof metrics from a committed snapshot of the same inputs when one exists, else computed and saved."""
+    path = _snapshot_path(spark, source_dir, "roof_metrics", ["roof_potential", "zip_directory"])
+    return read_through_snapshot(spark, lambda: build_roof_metrics(spark, source_dir), path, load, save)
+
+
+def fact_snapshot_reuse(spark: SparkSession, source_dir: str, load: bool = True, save: bool = True) -> DataFrame:
+    """The merged fact from a committed snapshot of the same inputs when one exists, else merged and saved."""
+    path = _snapshot_path(spark, source_dir, "solar_metrics", SOURCES)
+    return read_through_snapshot(spark, lambda: build_fact(spark, source_dir), path, load, save)
+
+
+# --------------------------------------------------------------------------- market views
 
 
-def census_snapshot_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Census metrics from a committed snapshot when one exists, else computed and saved."""
-    path = _snapshot_path(spark, source_dir, "census_metrics")
-    return read_through_snapshot(spark, lambda: build_census_metrics(spark, source_dir), path)
+def zip_market_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ZIPs ranked by roofs fit for panels that have no system yet."""
+    sources, valid = _valid(spark, source_dir)
+    survey = extract.clean_installs(sources.installs, valid)
+    return analytics.zip_market_gap(extract.valid_roofs(sources.roof_potential, valid), survey)
+
+
+def city_roof_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city: ZIPs and family homes, and those of them with roof data."""
+    roofs, census = build_roof_metrics(spark, source_dir), build_census_metrics(spark, source_dir)
+    return analytics.city_roof_coverage(build_zip_dim(spark, source_dir), roofs, census)
+
+
+def utility_install_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per utility: residential systems in its territory against its residential customers."""
+    sources = read_sources(spark, source_dir)
+    return analytics.utility_install_counts(sources.installs, read_table(spark, source_dir, "utility_territories"), sources.utility_sales)
+
+
+def query_warehouse(spark: SparkSession, source_dir: str, question: str = warehouse_sql.UTILITY_POTENTIAL) -> DataFrame:
+    """Load the warehouse and answer a SQL question on ``solar_metrics``, ``zipcodes``, ``utility`` and ``installer``."""
+    run_etl(spark, source_dir)
+    return warehouse_sql.answer(spark, question, WAREHOUSE_DATABASE)
 
 
-def roof_snapshot_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roof metrics from a committed snapshot when one exists, else computed and saved."""
-    path = _snapshot_path(spark, source_dir, "roof_metrics")
-    return read_through_snapshot(spark, lambda: build_roof_metrics(spark, source_dir), path)
+def scan_table_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chosen and computed demographic columns of the census table, read through the catalog."""
+    read_table(spark, source_dir, "census_zip").createOrReplaceTempView("census_zip_source")
+    return read_catalog_table(spark, "census_zip_source", extract.demographic_extract())
 
 
 def installer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:

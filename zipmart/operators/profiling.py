@@ -27,6 +27,12 @@ def tagged_keys(tables: dict[str, tuple[DataFrame, Column | str]], tag: str = "s
     return stacked
 
 
+def every_subject(stats: DataFrame, tag: str, subjects: list[str]) -> DataFrame:
+    """``stats`` with a row of zeros for each subject that had no rows to count, so a lost source shows."""
+    names = stats.sparkSession.createDataFrame([(s,) for s in subjects], f"{tag} string")
+    return names.join(stats, tag, "left").na.fill(0)
+
+
 def key_counts(tagged: DataFrame, tag: str = "source", key: str = "key") -> DataFrame:
     """Per tag: rows, distinct non-null keys, null keys and rows whose key repeats."""
     stats = tagged.groupBy(tag).agg(

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipmart.functions import city_label, is_text_sentinel
+from zipmart.functions import city_label, is_text_sentinel, number_from_text, ratio
 from zipmart.operators.aggregates import mode
+from zipmart.operators.indexing import dense_index
 from zipmart.operators.ranking import sort_small, top_k, with_rank
 
 CITY = ["city_name", "state_name"]
@@ -183,3 +184,49 @@ def installer_market_share(fact: DataFrame, installer: DataFrame) -> DataFrame:
         "zips",
         (F.col("zips") / total).alias("share"),
     ).orderBy(F.col("zips").desc(), "installer_name")
+
+
+def zip_market_gap(roofs: DataFrame, survey: DataFrame) -> DataFrame:
+    """ZIPs ranked by the room left for installers: roofs fit for panels less the systems already there.
+
+    The roof table and the survey count the same systems, so the larger count is taken off.
+    """
+    known = roofs.where(F.col("count_qualified").isNotNull()).groupBy(F.col("region_name").alias("zip_code")).agg(
+        F.sum("count_qualified").alias("qualified_roofs"), F.coalesce(F.sum("existing_installs_count"), F.lit(0)).alias("roof_installs")
+    )
+    systems = survey.select("zip_code", "system_id").distinct().groupBy("zip_code").agg(F.count("system_id").alias("survey_systems"))
+    gaps = known.join(systems, "zip_code", "left").na.fill(0, ["survey_systems"])
+    gaps = gaps.withColumn("market_gap", F.col("qualified_roofs") - F.greatest("roof_installs", "survey_systems"))
+    return dense_index(gaps, [F.desc("market_gap"), "zip_code"], "rank", first=1).withColumn("rank", F.col("rank").cast("int"))
+
+
+def city_roof_coverage(zipcodes: DataFrame, roofs: DataFrame, census: DataFrame) -> DataFrame:
+    """Per city: ZIPs and family homes, and how many of them have roof data."""
+    covered = roofs.where(F.col("potential_installs").isNotNull()).select("zip_code", F.lit(True).alias("covered")).distinct()
+    homes = census.groupBy("zip_code").agg(F.sum("family_homes").alias("homes"))
+    rows = zipcodes.join(covered, "zip_code", "left").join(homes, "zip_code", "left")
+    total = F.sum("homes")
+    with_roofs = F.when(total.isNotNull(), F.coalesce(F.sum(F.when(F.col("covered"), F.col("homes"))), F.lit(0)))
+    return rows.groupBy(*CITY).agg(
+        F.count("*").alias("zips"), F.count("covered").alias("roof_zips"), total.alias("family_homes"),
+        with_roofs.alias("covered_family_homes"), ratio(with_roofs, total).alias("covered_share"),
+    )
+
+
+def utility_install_counts(installs: DataFrame, territories: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per utility: distinct residential systems in its territories, and per 1,000 residential customers."""
+    names = territories.where(F.col("utility_number").isNotNull()).select(
+        F.col("territory_name").alias("utility_service_territory"), "utility_number"
+    )
+    homes = installs.where(F.col("customer_segment") == "RES").select("system_id", "utility_service_territory").distinct()
+    systems = homes.join(names, "utility_service_territory").select("utility_number", "system_id").distinct()
+    systems = systems.groupBy("utility_number").agg(F.count("*").alias("systems"))
+    reported = sales.where(F.col("utility_number").isNotNull()).groupBy("utility_number").agg(
+        mode("utility_name").alias("utility_name"),
+        F.sum(number_from_text(F.col("residential_customers_count"))).alias("residential_customers"),
+    )
+    joined = reported.join(systems, "utility_number", "full").na.fill(0, ["systems"])
+    return joined.select(
+        "utility_number", "utility_name", "systems", "residential_customers",
+        ratio(1000 * F.col("systems"), F.col("residential_customers")).alias("systems_per_1000_customers"),
+    )

@@ -7,7 +7,7 @@ fact merge only ever joins per-ZIP tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipmart.functions import add_all, null_sentinels, number_from_text, ratio, sentinel_as_zero, zip_from_int, zip_from_text
@@ -52,10 +52,9 @@ def survey_aggregates(valid_installs: DataFrame) -> DataFrame:
     """Per-ZIP and per-installer survey aggregates in one pass over the survey.
 
     Each survey row is emitted twice, once keyed by its ZIP and once by its
-    installer, with the inputs the other grouping does not need set to null,
-    and one aggregate (combined map-side) computes both groupings -- grouping
-    sets without the wasted work.  The result is small: one row per ZIP and
-    one per installer name.
+    installer, beside the value whose most frequent one is wanted.  Rows are
+    first counted per key and value, which a hash aggregate combines map-side,
+    and the modes come from these counts.
 
     Per ZIP: mean battery flag and feed-in payment (-9999 counted as 0, nulls
     skipped) and the most frequent installer name ('-9999' is a name).  Per
@@ -64,25 +63,29 @@ def survey_aggregates(valid_installs: DataFrame) -> DataFrame:
     by_zip = F.struct(
         F.lit(SURVEY_BY_ZIP).alias("grouping"),
         F.col("zip_code").alias("key"),
-        sentinel_as_zero(F.col("battery_system")).alias("battery"),
+        F.col("installer_name").alias("value"),
+        sentinel_as_zero(F.col("battery_system")).cast("double").alias("battery"),
         sentinel_as_zero(F.col("feedin_tariff")).alias("feedin"),
-        F.col("installer_name").alias("installer"),
-        F.lit(None).cast("string").alias("manufacturer"),
     )
     by_installer = F.struct(
         F.lit(SURVEY_BY_INSTALLER).alias("grouping"),
         F.col("installer_name").alias("key"),
-        F.lit(None).cast("long").alias("battery"),
+        F.col("module_manufacturer_1").alias("value"),
+        F.lit(None).cast("double").alias("battery"),
         F.lit(None).cast("double").alias("feedin"),
-        F.lit(None).cast("string").alias("installer"),
-        F.col("module_manufacturer_1").alias("manufacturer"),
     )
     copies = valid_installs.select(F.explode(F.array(by_zip, by_installer)).alias("_row")).select("_row.*")
-    return copies.where(F.col("key").isNotNull()).groupBy("grouping", "key").agg(
-        F.avg("battery").alias("battery_system_fraction"),
-        F.avg("feedin").alias("mean_annual_feedin_tariff"),
-        mode("installer").alias("installer_name"),
-        mode("manufacturer").alias("installer_primary_module_manufacturer"),
+    counted = copies.where(F.col("key").isNotNull()).groupBy("grouping", "key", "value").agg(
+        F.count("*").alias("rows"),
+        *[f(c).alias(f"{c}_{n}") for c in ("battery", "feedin") for f, n in ((F.sum, "sum"), (F.count, "n"))],
+    )
+    # The most rows win, then the smallest value in code-point order.
+    best = F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("rows"), F.col("value"))))["value"]
+    return counted.groupBy("grouping", "key").agg(
+        ratio(F.sum("battery_sum"), F.sum("battery_n")).alias("battery_system_fraction"),
+        ratio(F.sum("feedin_sum"), F.sum("feedin_n")).alias("mean_annual_feedin_tariff"),
+        F.when(F.col("grouping") == SURVEY_BY_ZIP, best).alias("installer_name"),
+        F.when(F.col("grouping") == SURVEY_BY_INSTALLER, best).alias("installer_primary_module_manufacturer"),
     )
 
 
@@ -212,27 +215,23 @@ def build_utility_rates(utility_sales: DataFrame, bridge: DataFrame) -> DataFram
 # --------------------------------------------------------------------------- census
 
 
+def demographic_extract() -> dict[str, Column | str]:
+    """Taken and computed columns of the census table; a sum is null if any term is."""
+    homes = ["dwellings_1_units_detached", "dwellings_1_units_attached", "dwellings_2_units", "dwellings_3_to_4_units"]
+    moves = ["different_house_year_ago_different_city", "different_house_year_ago_same_city"]
+    taken = ["geo_id", "median_age", "housing_units", "median_income", "owner_occupied_housing_units", "occupied_housing_units"]
+    return {
+        **{c: c for c in taken},
+        "family_homes": add_all(*map(F.col, homes)),
+        "bachelors_degree_2": "bachelors_degree_2",
+        "moved_recently": add_all(*map(F.col, moves)),
+    }
+
+
 def build_census_metrics(census_zip: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per active ZIP: census demographics plus family homes and recent movers (null if any term is)."""
-    rows = keep_valid(census_zip, "geo_id", valid)
-    return rows.select(
-        F.col("geo_id").alias("zip_code"),
-        "median_age",
-        "housing_units",
-        "median_income",
-        "owner_occupied_housing_units",
-        "occupied_housing_units",
-        add_all(
-            F.col("dwellings_1_units_detached"),
-            F.col("dwellings_1_units_attached"),
-            F.col("dwellings_2_units"),
-            F.col("dwellings_3_to_4_units"),
-        ).alias("family_homes"),
-        "bachelors_degree_2",
-        add_all(
-            F.col("different_house_year_ago_different_city"), F.col("different_house_year_ago_same_city")
-        ).alias("moved_recently"),
-    )
+    """Per active ZIP: census demographics plus family homes and recent movers."""
+    columns = [(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in demographic_extract().items()]
+    return keep_valid(census_zip, "geo_id", valid).select(*columns).withColumnRenamed("geo_id", "zip_code")
 
 
 # --------------------------------------------------------------------------- rooftop potential
@@ -258,14 +257,17 @@ def resolve_duplicate_keys(roofs: DataFrame, min_coverage: float = 5.0) -> DataF
     return kept.drop("_occurrences")
 
 
+def valid_roofs(roof_potential: DataFrame, valid: DataFrame) -> DataFrame:
+    """Roof rows in active ZIPs, repeats resolved over all rows before the ZIP gate."""
+    return keep_valid(resolve_duplicate_keys(roof_potential), "region_name", valid)
+
+
 def build_roof_metrics(roof_potential: DataFrame, valid: DataFrame) -> DataFrame:
     """Per active ZIP: rooftop potential with repeats resolved and potential installs derived.
 
-    Repeats are resolved over all rows before the ZIP gate.  ``potential_installs``
-    is ``count_qualified - existing_installs_count`` and may be negative.
+    ``potential_installs`` is ``count_qualified - existing_installs_count`` and may be negative.
     """
-    resolved = keep_valid(resolve_duplicate_keys(roof_potential), "region_name", valid)
-    return resolved.select(
+    return valid_roofs(roof_potential, valid).select(
         F.col("region_name").alias("zip_code"),
         "percent_covered",
         "percent_qualified",

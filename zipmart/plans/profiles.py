@@ -38,23 +38,26 @@ def _raw_keys(sources: Sources, names: list[str]) -> DataFrame:
 def source_key_counts(sources: Sources) -> DataFrame:
     """Per raw source: rows, distinct and null ZIP keys as stored, and rows whose key repeats."""
     names = ["zip_directory", "installs", "utility_zips", "census_zip", "roof_potential"]
-    counts = profiling.key_counts(_raw_keys(sources, names))
+    counts = profiling.every_subject(profiling.key_counts(_raw_keys(sources, names)), "source", names)
     return counts.select("source", "rows", "distinct_keys", "null_keys", "repeated_key_rows")
 
 
 def approx_distinct_keys(sources: Sources, relative_error: float = 0.01) -> DataFrame:
     """Per raw source: exact rows and an estimate of distinct non-null ZIP keys (sketch-based)."""
     names = ["zip_directory", "installs", "utility_zips", "census_zip", "roof_potential"]
-    return profiling.approx_key_counts(_raw_keys(sources, names), relative_error=relative_error)
+    counts = profiling.approx_key_counts(_raw_keys(sources, names), relative_error=relative_error)
+    return profiling.every_subject(counts, "source", names)
 
 
 def check_key_shape_raw(sources: Sources) -> DataFrame:
     """The five-character unique-key check applied to raw keys before any cleaning."""
-    keys = _raw_keys(sources, ["installs", "utility_zips", "census_zip", "roof_potential"])
+    names = ["installs", "utility_zips", "census_zip", "roof_potential"]
+    keys = _raw_keys(sources, names)
     stats = keys.groupBy("source").agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.when(is_five_chars(F.col("key")), F.col("key"))).alias("five_char_keys"),
     )
+    stats = profiling.every_subject(stats, "source", names)
     return stats.select("source", "rows", "five_char_keys", (F.col("five_char_keys") == F.col("rows")).alias("passed"))
 
 
@@ -122,11 +125,12 @@ def orphan_zips_by_source(sources: Sources, valid: DataFrame) -> DataFrame:
     # Two levels instead of two distinct counts: rows per (source, key) are
     # combined map-side first, so the survey is never expanded per count.
     per_key = flagged.groupBy("source", "key", "_valid").agg(F.count("*").alias("_rows"))
-    return per_key.groupBy("source").agg(
+    orphans = per_key.groupBy("source").agg(
         F.count("key").alias("distinct_keys"),
         F.count_if(F.col("key").isNotNull() & ~F.col("_valid")).alias("orphan_keys"),
         F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
     )
+    return profiling.every_subject(orphans, "source", ["installs", "utility_zips", "census_zip", "roof_potential"])
 
 
 def zip_source_coverage(per_zip: PerZip) -> DataFrame:
@@ -221,8 +225,9 @@ def quality_report(per_zip: PerZip, ceiling: int = quality.DEFAULT_ZIP_CEILING)
             passed.alias("passed"),
         )
 
-    per_subject = stats.where(F.col("_total") == 0)
-    totals = stats.where(F.col("_total") == 1)
+    per_subject = profiling.every_subject(stats.where(F.col("_total") == 0), "subject", list(subjects))
+    # Without any row there is no total either.
+    totals = profiling.every_subject(stats.where(F.col("_total") == 1).withColumn("subject", F.lit("all")), "subject", ["all"])
     return quality.union_all(
         [
             report(per_subject, "key_shape", F.col("subject"), "_five", F.col("_rows"), F.col("_five") == F.col("_rows")),

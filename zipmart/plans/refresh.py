@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from zipmart.operators.indexing import dense_index
 from zipmart.functions import ratio
@@ -22,41 +23,61 @@ BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
 
 
+#: Marks one row per rewritten bucket, so that a bucket whose keys all vanished is replaced too.
+PLACEHOLDER = "is_placeholder"
+
+
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    """Add the bucket of ``key``; its name holds the number of buckets, which later merges read back."""
+    number = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")
+    return df.withColumn(BUCKET, F.concat(number, F.lit(f"-of-{buckets}")))
 
 
 def create_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``df`` at ``path`` partitioned by the hash bucket of ``key`` (replacing what was there)."""
-    with_bucket(df, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    stored = with_bucket(df, key, buckets).withColumn(PLACEHOLDER, F.lit(False))
+    stored.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).where(~F.col(PLACEHOLDER)).drop(BUCKET, PLACEHOLDER)
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int:
+    """The number of buckets that the table at ``path`` was created with."""
+    first = spark.read.parquet(path).select(BUCKET).first()
+    return int(first[0].rpartition("-")[2]) if first else DEFAULT_BUCKETS
 
 
 def changed_keys(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """Keys whose multiset of rows differs between ``stored`` and ``fresh`` (added and removed keys included)."""
-    columns = fresh.columns
+    """Keys whose multiset of rows differs between ``stored`` and ``fresh`` (added and removed keys included).
+
+    Doubles are compared to eleven digits: sums depend on the order of their rows in the last ones.
+    """
+    doubles = {f.name for f in fresh.schema if f.dataType == DoubleType()}
+    columns = [F.format_string("%.10e", c).alias(c) if c in doubles else F.col(c) for c in fresh.columns]
     old, new = stored.select(*columns), fresh.select(*columns)
     gone = old.exceptAll(new).select(key)
     came = new.exceptAll(old).select(key)
     return gone.unionByName(came).distinct()
 
 
-def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str) -> DataFrame:
     """Replace, as groups, the rows of every key whose rows changed; insert new keys, delete vanished ones.
 
     Returns the changed keys (materialised) for reporting.
     """
     checkpoint_root(spark)
+    spark.catalog.refreshByPath(path)
+    buckets = stored_buckets(spark, path)
     stored = read_keyed_table(spark, path)
     changed = changed_keys(stored, fresh, key).checkpoint(eager=True)
     touched = with_bucket(changed, key, buckets).select(BUCKET).distinct()
     kept = with_bucket(stored.join(changed, key, "left_anti"), key, buckets).join(touched, BUCKET, "left_semi")
     replaced = with_bucket(fresh.join(changed, key, "left_semi"), key, buckets)
     # Only the touched buckets are written; materialised so the write does not read what it replaces.
-    rewrite = kept.unionByName(replaced).checkpoint(eager=True)
+    rows = kept.unionByName(replaced).withColumn(PLACEHOLDER, F.lit(False))
+    rewrite = rows.unionByName(touched.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True).checkpoint(eager=True)
     (
         rewrite.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -82,6 +82,23 @@ QUESTIONS = {
 }
 
 
+UTILITY_POTENTIAL = """
+SELECT u.utility_name, COUNT(DISTINCT f.zip_code) AS zips, SUM(f.potential_installs) AS potential_installs,
+       AVG(f.average_yearly_electric_bill) AS average_bill
+FROM solar_metrics f JOIN utility u ON f.zip_code = u.zip_code
+GROUP BY u.utility_name
+"""
+
+STAR_TABLES = ("solar_metrics", "zipcodes", "utility", "installer")
+
+
+def answer(spark: SparkSession, question: str, database: str) -> DataFrame:
+    """The whole result of any SQL query on the star tables of ``database``, under their own names."""
+    for name in STAR_TABLES:
+        spark.table(f"`{database}`.{name}").createOrReplaceTempView(name)
+    return spark.sql(question)
+
+
 def ask(spark: SparkSession, question: str, database: str, k: int = 100, cohort: int = 10) -> DataFrame:
     """Run one market question as SQL against the star tables of ``database``."""
     text = QUESTIONS[question].replace("{db}", f"`{database}`")

@@ -77,6 +77,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder itself, which later sessions find again (each session's checkpoints have a subfolder)."""
+    return checkpoint_root(spark).rpartition("/")[0]
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint directory for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -13,10 +13,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zipmart.sources.files import is_committed
 
 
+def content_key(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present files at ``paths``: it changes when a file is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    named = F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))
+    return files.agg(F.sha1(F.concat_ws(",", F.array_sort(F.collect_list(named))))).first()[0][:16]
+
+
 def read_through_snapshot(
     spark: SparkSession,
     compute: Callable[[], DataFrame],

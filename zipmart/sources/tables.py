@@ -11,10 +11,20 @@ from zipmart import schemas
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table ``<folder>/<name>.parquet`` bound by name to its declared schema."""
-    schema = schemas.SOURCES.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One source table ``<folder>/<name>.parquet`` bound by name to its declared schema.
+
+    Results that the session cached from earlier files at this path are dropped.
+    A declared column that the files lack is an error.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    spark.catalog.refreshByPath(path)
+    stored, schema = spark.read.parquet(path), schemas.SOURCES.get(name)
+    if schema is None:
+        return stored
+    missing = {c.lower() for c in schema.names} - {c.lower() for c in stored.columns}
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -37,6 +47,11 @@ def read_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(**{name: read_table(spark, folder, name) for name in schemas.SOURCES})
 
 
+def stored_sources(spark: SparkSession, folder: str) -> Sources:
+    """All six sources with the columns that their files have, in stored order."""
+    return Sources(**{name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in schemas.SOURCES})
+
+
 def read_catalog_table(spark: SparkSession, table: str, columns: dict[str, Column | str]) -> DataFrame:
     """Chosen and computed columns of a catalog table, e.g. ``{"family_homes": F.col("a") + F.col("b")}``.
 

@@ -21,6 +21,7 @@ from zipmart.operators.keys import valid_zip_keys
 from zipmart.plans.extract import clean_installs
 from zipmart.plans.refresh import install_metrics_from_counts
 from zipmart.schemas import INSTALLS
+from zipmart.streaming.ingest import ANY_AGE
 
 
 def zip_installer_counts(survey: DataFrame) -> DataFrame:
@@ -53,17 +54,16 @@ def start_install_metrics_stream(
     With ``table_name`` the result is also a catalog table over ``output_path``,
     refreshed after every batch.
     """
-    reader = spark.readStream.schema(INSTALLS)
+    reader = spark.readStream.schema(INSTALLS).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     survey = clean_installs(reader.parquet(input_dir), valid_zip_keys(zip_directory), replace_sentinels=False)
     counts = zip_installer_counts(survey)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        cached: list[DataFrame] = []
-        install_metrics_from_counts(batch, cached).write.mode("overwrite").parquet(output_path)
-        for frame in cached:
-            frame.unpersist()
+        batch = batch.persist()  # read for the names and for the metrics
+        install_metrics_from_counts(batch).write.mode("overwrite").parquet(output_path)
+        batch.unpersist()
         if table_name:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{output_path}'")
             spark.catalog.refreshTable(table_name)
