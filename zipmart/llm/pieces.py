@@ -23,6 +23,7 @@ from zipmart.llm.wordhash import hash_spans, text_chunks
 
 _SPACE, _LINE_BREAK = 0x20, 0x0A
 _REMEMBERED = 400_000  # units whose IDs a worker keeps
+_DECODED_AT_ONCE = 400_000  # IDs
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -147,11 +148,17 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model.value)
         for batch in batches:
-            lists = batch.column(0)
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            data, offsets = codec.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
-            texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            ends = np.cumsum(batch.column(0).value_lengths().fill_null(0).to_numpy())
+            row = 0
+            while row < len(batch):
+                done = ends[row - 1] if row else 0
+                end = max(int(np.searchsorted(ends, done + _DECODED_AT_ONCE, side="right")), row + 1)
+                part = batch.slice(row, end - row)
+                data, offsets = codec.decode(part.column(0).flatten().to_numpy(), np.concatenate([[0], ends[row:end] - done]))
+                buffers = pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)
+                texts = pa.LargeStringArray.from_buffers(len(part), *buffers).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+                row = end
 
     ids = encoded.select("token_ids", *_others(encoded, ("token_ids", "decoded")))
     return ids.mapInArrow(run, _with(ids, "decoded", StringType())).select(*_others(encoded, ("decoded",)), "decoded")
