@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from zipmart.operators.keys import valid_zip_keys
-from zipmart.plans import analytics, extract, profiles, warehouse, warehouse_sql
+from zipmart.plans import analytics, estimates, extract, install_fact, profiles, warehouse, warehouse_sql
 from zipmart.schemas import SOURCES
 from zipmart.session import checkpoint_root, lasting_root, work_path
 from zipmart.sinks import star as star_tables
@@ -109,7 +109,7 @@ def build_fact_inner(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_outer_anchored(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prototype merge anchored on the roof ZIP, kept to expose join fan-out."""
     sources, valid = _valid(spark, source_dir)
-    per_zip = build_per_zip(sources)
+    per_zip = build_per_zip(sources, with_ids=False)
     bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
     rates = extract.build_utility_rates(sources.utility_sales, bridge)
     return _anchored_merge(per_zip.roof_metrics, per_zip.census_metrics, per_zip.install_metrics, rates)
@@ -237,7 +237,7 @@ def orphan_zips_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zip_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which sources supply each fact ZIP, counted per combination."""
-    return profiles.zip_source_coverage(build_per_zip(read_sources(spark, source_dir)))
+    return profiles.zip_source_coverage(build_per_zip(read_sources(spark, source_dir), with_ids=False))
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def describe_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six ZIP data-quality checks, one row each."""
-    return profiles.quality_report(build_per_zip(read_sources(spark, source_dir)))
+    return profiles.quality_report(build_per_zip(read_sources(spark, source_dir), with_ids=False))
 
 
 def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,7 +289,13 @@ WAREHOUSE_DATABASE = "solar_dwh"
 
 
 def _warehouse_location(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/{WAREHOUSE_DATABASE}.db"
+    """The database's folder below ``spark.zipmart.warehouse.dir``.
+
+    Sessions whose catalog ends with them can do without the setting: their
+    tables then lie beside their checkpoints.
+    """
+    root = spark.conf.get("spark.zipmart.warehouse.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{WAREHOUSE_DATABASE}.db"
 
 
 def _snapshot_path(spark: SparkSession, source_dir: str, name: str, tables: Iterable[str]) -> str:
@@ -377,5 +383,33 @@ def scan_table_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def installer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per installer: ZIPs where it is the primary installer and their share."""
-    star = _star(spark, source_dir)
-    return analytics.installer_market_share(star.solar_metrics, star.installer)
+    per_zip = build_per_zip(read_sources(spark, source_dir))
+    return analytics.installer_market_share(per_zip.install_metrics, per_zip.installer)
+
+
+def city_competition_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and year: systems installed, active installers and newcomers."""
+    return analytics.city_competition_by_year(clean_installs(spark, source_dir), build_zip_dim(spark, source_dir))
+
+
+def city_utility_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city: yearly residential bill, energy use and implied price per kWh."""
+    sources, valid = _valid(spark, source_dir)
+    bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
+    return analytics.city_utility_rates(extract.sales_measures(sources.utility_sales), bridge, build_zip_dim(spark, source_dir))
+
+
+def estimate_potential_installs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Potential installs of every census ZIP, measured and estimated from its demographics."""
+    return estimates.estimate_potential_installs(build_census_metrics(spark, source_dir), build_roof_metrics(spark, source_dir))
+
+
+def load_install_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load ``install`` (one row per system) and ``module_manufacturer`` into the warehouse; returns the former."""
+    sources, valid = _valid(spark, source_dir)
+    survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
+    makers = install_fact.build_manufacturer_dim(survey)
+    systems = install_fact.build_install_fact(survey, build_installer_dim(spark, source_dir), makers)
+    star_tables.create_database(spark, WAREHOUSE_DATABASE, _warehouse_location(spark))
+    star_tables.replace_tables({"install": systems, "module_manufacturer": makers}, WAREHOUSE_DATABASE)
+    return star_tables.table(spark, WAREHOUSE_DATABASE, "install")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zipmart.operators.indexing import dense_index
 from zipmart.operators.ranking import sort_small
 
 
@@ -132,77 +131,31 @@ def long_format(df: DataFrame, columns: list[str]) -> DataFrame:
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, exact interpolated quartiles and max per column.
 
-    Quartiles use position ``p * (count - 1)`` with linear interpolation
-    between order statistics.  The order statistics come from one global
-    sort with dense positions (no column is gathered into a single task):
-    each column's values occupy a contiguous run of positions, so a value's
-    rank is its position minus the run's first position.  The sorted cells
-    are cached by the dense numbering, so the statistics and the quartile
-    probes read the input once.  Columns with no value get a row of nulls.
+    Quartiles use position ``p * (count - 1)`` with linear interpolation.  The
+    exact ones need all distinct values of a column in one aggregation buffer,
+    which suits tables with a row per ZIP; for larger ones see
+    :func:`approx_quartiles`.  Columns with no value get a row of nulls.
     """
-    spark = df.sparkSession
-    cells = long_format(df, columns).where(F.col("value").isNotNull())
-    ranked = dense_index(cells, ["position", "value"], "_pos")
-    stats = ranked.groupBy("position").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.min("_pos").alias("_start"),
-    )
-    probes = [("q25", 0.25), ("median", 0.5), ("q75", 0.75)]
-    bounds = stats.select(
-        "position",
-        "_start",
-        *[
-            expr
-            for name, p in probes
-            for expr in (
-                F.floor(F.lit(p) * (F.col("count") - 1)).alias(f"_{name}_lo"),
-                F.ceil(F.lit(p) * (F.col("count") - 1)).alias(f"_{name}_hi"),
-                (F.lit(p) * (F.col("count") - 1)).alias(f"_{name}_h"),
-            )
-        ],
-    )
-    # One row per profiled column on the small side: bounded by the column count.
-    rows = ranked.join(F.broadcast(bounds), "position").withColumn("_rank", F.col("_pos") - F.col("_start"))
-    is_probe = None
-    for name, _ in probes:
-        hit = (F.col("_rank") == F.col(f"_{name}_lo")) | (F.col("_rank") == F.col(f"_{name}_hi"))
-        is_probe = hit if is_probe is None else is_probe | hit
-    picked = rows.where(is_probe).groupBy("position").agg(
-        *[
-            expr
-            for name, _ in probes
-            for expr in (
-                F.max(F.when(F.col("_rank") == F.col(f"_{name}_lo"), F.col("value"))).alias(f"_{name}_vlo"),
-                F.max(F.when(F.col("_rank") == F.col(f"_{name}_hi"), F.col("value"))).alias(f"_{name}_vhi"),
-                F.first(F.col(f"_{name}_h")).alias(f"_{name}_h"),
-            )
-        ]
-    )
-    quartiles = picked.select(
-        "position",
-        *[
-            (
-                F.col(f"_{name}_vlo")
-                + (F.col(f"_{name}_h") - F.floor(F.col(f"_{name}_h"))) * (F.col(f"_{name}_vhi") - F.col(f"_{name}_vlo"))
-            ).alias(name)
-            for name, _ in probes
-        ],
+    cells = long_format(df, columns)
+    value = F.col("value")
+    stats = cells.groupBy("position").agg(
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+        F.min(value).alias("min"),
+        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
+        F.max(value).alias("max"),
     )
-    names = spark.createDataFrame(list(enumerate(columns)), "position int, column_name string")
-    out = sort_small(names.join(stats, "position", "left").join(quartiles, "position", "left"), "position")
-    return out.select(
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
+    return sort_small(names.join(stats, "position", "left"), "position").select(
         "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
+        F.coalesce("count", F.lit(0)).alias("count"),
         "mean",
         "stddev",
         "min",
-        "q25",
-        "median",
-        "q75",
+        F.col("_q")[0].alias("q25"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q75"),
         "max",
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zipmart.functions import city_label, is_text_sentinel, number_from_text, ratio
 from zipmart.operators.aggregates import mode
 from zipmart.operators.indexing import dense_index
-from zipmart.operators.ranking import sort_small, top_k, with_rank
+from zipmart.operators.ranking import sort_small, stack_by_name, top_k, with_rank
 
 CITY = ["city_name", "state_name"]
 TOP_K = 100
@@ -164,14 +164,14 @@ def city_market_scorecard(fact: DataFrame, zipcodes: DataFrame, installer: DataF
     )
 
 
-def installer_market_share(fact: DataFrame, installer: DataFrame) -> DataFrame:
-    """Per installer: the fact ZIPs where it is the primary installer and their share of such ZIPs.
+def installer_market_share(install_metrics: DataFrame, installer: DataFrame) -> DataFrame:
+    """Per installer: the ZIPs where it is the primary installer and their share of such ZIPs.
 
     A competitor view for the market questions: an installer that is primary
     in many ZIPs leaves less room to new entrants.  Ordered by ZIPs
     descending, ties by installer name.
     """
-    primaries = fact.where(F.col("primary_installer_id").isNotNull()).select("zip_code", "primary_installer_id").distinct()
+    primaries = install_metrics.where(F.col("primary_installer_id").isNotNull())
     per_installer = primaries.groupBy("primary_installer_id").agg(F.count("*").alias("zips"))
     # The number of ZIPs with a primary installer, as a scalar subquery evaluated once.
     total = primaries.agg(F.count("*")).scalar()
@@ -230,3 +230,39 @@ def utility_install_counts(installs: DataFrame, territories: DataFrame, sales: D
         "utility_number", "utility_name", "systems", "residential_customers",
         ratio(1000 * F.col("systems"), F.col("residential_customers")).alias("systems_per_1000_customers"),
     )
+
+
+def city_competition_by_year(survey: DataFrame, zipcodes: DataFrame) -> DataFrame:
+    """Per city and year: systems installed, active installers, and those of them new to the city.
+
+    ``survey`` holds cleaned rows, whose missing installer names are null.
+    """
+    # Years are those of UTC, whatever the session's time zone.
+    year = F.year(F.convert_timezone(None, F.lit("UTC"), F.col("installation_date")))
+    rows = survey.where(F.col("installation_date").isNotNull()).select("zip_code", "system_id", "installer_name", year.alias("year"))
+    rows = rows.join(zipcodes.select("zip_code", *CITY), "zip_code")
+    systems = rows.groupBy(*CITY, "year").agg(F.count_distinct("system_id").alias("systems"))
+    # One row per installer and city, holding its few active years.
+    active = rows.where(F.col("installer_name").isNotNull()).groupBy(*CITY, "installer_name").agg(F.collect_set("year").alias("years"))
+    active = active.select(*CITY, F.array_min("years").alias("first"), F.explode("years").alias("year"))
+    installers = active.groupBy(*CITY, "year").agg(
+        F.count("*").alias("installers"), F.count_if(F.col("year") == F.col("first")).alias("new_installers")
+    )
+    counts = ["systems", "installers", "new_installers"]
+    return stack_by_name([systems, installers]).groupBy(*CITY, "year").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
+def city_utility_rates(sales: DataFrame, bridge: DataFrame, zipcodes: DataFrame) -> DataFrame:
+    """Per city: customer-weighted yearly bill and energy use of its utilities, and the price per kWh they imply.
+
+    A report row counts once per ZIP list row of its utility in the city.
+    ``sales`` holds the report's measures as numbers.
+    """
+    in_city = bridge.join(zipcodes.select(F.col("zip_code").alias("zip"), *CITY), "zip")
+    served = in_city.groupBy(*CITY, "eiaid").agg(F.count("*").alias("_times"))
+    pairs = served.join(sales, F.col("eiaid") == F.col("utility_number"))
+    revenue, energy, customers = [F.sum(F.col(c) * F.col("_times")) for c in ("revenue_thousand_dollars", "sales_mwh", "customers")]
+    per_city = pairs.groupBy(*CITY).agg(
+        ratio(revenue, customers, 1000.0).alias("average_yearly_bill"), ratio(energy, customers, 1000.0).alias("average_yearly_kwh")
+    )
+    return per_city.withColumn("implied_price", ratio(F.col("average_yearly_bill"), F.col("average_yearly_kwh")))

@@ -96,14 +96,19 @@ def build_installer_dim(aggregates: DataFrame) -> DataFrame:
     (exact text, '-9999' included, nulls left out), numbered from 0 in
     code-point order, with the mode of its first module manufacturer.
     """
-    dim = aggregates.where(F.col("grouping") == SURVEY_BY_INSTALLER).select(
-        F.col("key").alias("installer_name"), "installer_primary_module_manufacturer"
-    )
+    dim = installers_by_name(aggregates).drop("installer_id")
     return dense_index(dim, ["installer_name"], "installer_id").select(
         "installer_id", "installer_name", "installer_primary_module_manufacturer"
     )
 
 
+def installers_by_name(aggregates: DataFrame) -> DataFrame:
+    """The installer dimension with each installer's name as its ID."""
+    return aggregates.where(F.col("grouping") == SURVEY_BY_INSTALLER).select(
+        F.col("key").alias("installer_id"), F.col("key").alias("installer_name"), "installer_primary_module_manufacturer"
+    )
+
+
 def install_summary(aggregates: DataFrame) -> DataFrame:
     """Per ZIP from :func:`survey_aggregates`: battery share, mean feed-in payment, primary installer name."""
     return aggregates.where(F.col("grouping") == SURVEY_BY_ZIP).select(

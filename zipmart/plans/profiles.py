@@ -7,7 +7,7 @@ cover which ZIPs, and whether the load keeps its key promises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmart.functions import is_five_chars, zip_from_int, zip_from_text
@@ -190,6 +190,9 @@ def describe_source_columns(spark: SparkSession, sources: Sources, prefix: str =
     return described.withColumn("table_name", F.substring(F.col("table_name"), len(prefix) + 1, 1 << 16))
 
 
+_TOTAL = "(all)"
+
+
 def quality_report(per_zip: PerZip, ceiling: int = quality.DEFAULT_ZIP_CEILING) -> DataFrame:
     """The six ZIP checks: key shape of the four per-ZIP tables, the ZIP ceiling, and referential integrity.
 
@@ -216,25 +219,22 @@ def quality_report(per_zip: PerZip, ceiling: int = quality.DEFAULT_ZIP_CEILING)
         F.count_distinct(F.when(~F.col("_in_dim"), zip_code)).alias("_orphans"),
     )
 
-    def report(rows: DataFrame, check: str, subject, observed: str, expected, passed) -> DataFrame:
-        return rows.select(
-            F.lit(check).alias("check"),
-            (F.lit(subject) if isinstance(subject, str) else subject).alias("subject"),
+    def check(name: str, subject: Column, observed: str, expected: Column, passed: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("check"),
+            subject.alias("subject"),
             F.col(observed).cast("long").alias("observed"),
             expected.cast("long").alias("expected"),
             passed.alias("passed"),
         )
 
-    per_subject = profiling.every_subject(stats.where(F.col("_total") == 0), "subject", list(subjects))
-    # Without any row there is no total either.
-    totals = profiling.every_subject(stats.where(F.col("_total") == 1).withColumn("subject", F.lit("all")), "subject", ["all"])
-    return quality.union_all(
-        [
-            report(per_subject, "key_shape", F.col("subject"), "_five", F.col("_rows"), F.col("_five") == F.col("_rows")),
-            report(totals, "key_ceiling", "all_sources", "_distinct", F.lit(ceiling), F.col("_distinct") <= ceiling),
-            report(totals, "referential", "fact", "_orphans", F.lit(0), F.col("_orphans") == 0),
-        ]
-    )
+    # The total is one more subject; each subject has a row even without any ZIP.
+    named = stats.withColumn("subject", F.when(F.col("_total") == 1, _TOTAL).otherwise(F.col("subject")))
+    every = profiling.every_subject(named, "subject", [*subjects, _TOTAL])
+    shape = check("key_shape", F.col("subject"), "_five", F.col("_rows"), F.col("_five") == F.col("_rows"))
+    most = check("key_ceiling", F.lit("all_sources"), "_distinct", F.lit(ceiling), F.col("_distinct") <= ceiling)
+    known = check("referential", F.lit("fact"), "_orphans", F.lit(0), F.col("_orphans") == 0)
+    return every.select(F.inline(F.when(F.col("subject") == _TOTAL, F.array(most, known)).otherwise(F.array(shape))))
 
 
 def check_star_keys(tables: dict[str, DataFrame]) -> DataFrame:

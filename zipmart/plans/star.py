@@ -1,9 +1,9 @@
 """Assembling the star schema from the six sources.
 
-``build_star`` is lazy: nothing runs until a table is read.  The survey
-aggregates and the sorted frames behind the installer and fact IDs are
-persisted when first computed, so every question in a session shares them
-(see :func:`zipmart.operators.indexing.dense_index`).
+The survey aggregates are persisted when first computed, so every question in
+a session shares them.  Without IDs nothing runs until a table is read; tables
+with IDs are sorted and stored when they are defined (see
+:func:`zipmart.operators.indexing.dense_index`).
 """
 
 from __future__ import annotations
@@ -51,20 +51,22 @@ class Star:
         }
 
 
-def build_per_zip(sources: Sources, cached: list[DataFrame] | None = None) -> PerZip:
+def build_per_zip(sources: Sources, cached: list[DataFrame] | None = None, with_ids: bool = True) -> PerZip:
     """Validate keys and reduce every source to one row per active ZIP.
 
     The survey, the one source that grows with the data, is read once: a
     single aggregate reduces it map-side to one row per ZIP and one per
     installer, and that small result is cached because the installer
-    dimension and the install metrics both read it.
+    dimension and the install metrics both read it.  Without ``with_ids`` an
+    installer's name is its ID: numbering sorts and stores the dimension at
+    once, which jobs that report no ID can do without.
     """
     valid = valid_zip_keys(sources.zip_directory)
     survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
     aggregates = extract.survey_aggregates(survey).persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
         cached.append(aggregates)
-    installer = extract.build_installer_dim(aggregates)
+    installer = extract.build_installer_dim(aggregates) if with_ids else extract.installers_by_name(aggregates)
     bridge = extract.clean_utility_bridge(sources.utility_zips, valid)
     return PerZip(
         zipcodes=extract.build_zip_dim(sources.zip_directory),
@@ -91,10 +93,11 @@ def with_fact_ids(fact: DataFrame) -> DataFrame:
 def build_star(sources: Sources, with_ids: bool = True) -> Star:
     """All four star tables from the six sources.
 
-    Without ``with_ids`` the fact lacks the ``id`` column, which the analytic
-    questions never read; numbering the fact costs one extra sort.
+    Without ``with_ids`` the fact lacks the ``id`` column and installers are
+    identified by name.  The analytic questions report neither ID, and
+    numbering costs a sort and a stored copy of each table.
     """
-    per_zip = build_per_zip(sources)
+    per_zip = build_per_zip(sources, with_ids=with_ids)
     fact = fact_of(per_zip)
     return Star(
         solar_metrics=with_fact_ids(fact) if with_ids else fact,

@@ -62,8 +62,8 @@ def run_etl(
     The ZIP quality report and the star key rules (unique, non-null keys)
     are produced before any table is replaced.  With ``on_failure='warn'``
     failed checks are logged and the load goes on; ``'raise'`` blocks the
-    load and leaves the old tables in place.  Each run drops and recreates
-    all four tables, so reruns over the same sources leave the same tables.
+    load and leaves the old tables in place.  Each run replaces all four tables
+    once their new data is written, so reruns over the same sources leave the same tables.
     """
     cached: list[DataFrame] = []
     per_zip = _persisted(build_per_zip(sources, cached))
@@ -82,8 +82,7 @@ def run_etl(
         failed += quality.enforce(key_rules, on_failure, "star key rule")
         star_tables.stage_star_csv(spark, tables, staging_dir)
         star_tables.create_database(spark, database, database_location)
-        star_tables.reset_tables(spark, database)
-        star_tables.write_tables(tables, database)
+        star_tables.replace_tables(tables, database)
     finally:
         for df in (per_zip.zipcodes, per_zip.install_metrics, per_zip.utility_metrics,
                    per_zip.census_metrics, per_zip.roof_metrics, *cached):

@@ -7,6 +7,8 @@ them instead.  Every returned count is a lazy aggregate over what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,10 +110,22 @@ def insert_rows_jdbc(
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties or {})
 
 
-def write_tables(tables: dict[str, DataFrame], database: str) -> None:
-    """Load built star tables into freshly created catalog tables (column order as declared)."""
+def replace_tables(tables: dict[str, DataFrame], database: str) -> None:
+    """Load built tables in place of the present ones, star tables with their declared columns.
+
+    All data is written under temporary names first.  A failed write so leaves
+    the old tables as they were, and readers miss a table only while it is renamed.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    written = {}
     for table, df in tables.items():
-        df.select(*STAR[table].fieldNames()).write.insertInto(_qualified(database, table))
+        fields = STAR.get(table, df.schema).fields
+        written[table] = f"{table}_{uuid.uuid4().hex[:12]}"
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        rows.write.format("parquet").saveAsTable(_qualified(database, written[table]))
+    for table, temporary in written.items():
+        spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, table)}")
+        spark.sql(f"ALTER TABLE {_qualified(database, temporary)} RENAME TO {_qualified(database, table)}")
 
 
 def table(spark: SparkSession, database: str, name: str) -> DataFrame:
