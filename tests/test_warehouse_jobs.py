@@ -25,6 +25,9 @@ UNORDERED = [
     ("cohort_average_bill", ref.COHORT_AVERAGE_BILL),
     ("cohort_top_manufacturer", ref.COHORT_TOP_MANUFACTURER),
     ("city_market_scorecard", ref.CITY_MARKET_SCORECARD),
+    ("city_competition_by_year", ref.CITY_COMPETITION_BY_YEAR),
+    ("city_utility_rates", ref.CITY_UTILITY_RATES),
+    ("load_install_fact", ref.LOAD_INSTALL_FACT),
 ]
 
 ORDERED = [

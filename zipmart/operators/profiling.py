@@ -132,9 +132,8 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, exact interpolated quartiles and max per column.
 
     Quartiles use position ``p * (count - 1)`` with linear interpolation.  The
-    exact ones need all distinct values of a column in one aggregation buffer,
-    which suits tables with a row per ZIP; for larger ones see
-    :func:`approx_quartiles`.  Columns with no value get a row of nulls.
+    exact ones need all values of a column in one sorted array, which suits
+    tables with a row per ZIP; for larger ones see :func:`approx_quartiles`.  Columns with no value get a row of nulls.
     """
     cells = long_format(df, columns)
     value = F.col("value")
@@ -143,9 +142,15 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("stddev"),
         F.min(value).alias("min"),
-        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
+        F.array_sort(F.collect_list(value)).alias("_sorted"),
         F.max(value).alias("max"),
     )
+
+    def quartile(share: float) -> Column:
+        place = F.lit(share) * (F.col("count") - 1)
+        below, above = [F.get("_sorted", end(place).cast("int")) for end in (F.floor, F.ceil)]
+        return below + (place - F.floor(place)) * (above - below)
+
     names = df.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
     return sort_small(names.join(stats, "position", "left"), "position").select(
         "column_name",
@@ -153,9 +158,9 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         "mean",
         "stddev",
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q75"),
+        quartile(0.25).alias("q25"),
+        quartile(0.5).alias("median"),
+        quartile(0.75).alias("q75"),
         "max",
     )
 

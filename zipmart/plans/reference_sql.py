@@ -536,3 +536,31 @@ FROM primaries p JOIN installer_dim d ON d.installer_id = p.primary_installer_id
 GROUP BY p.primary_installer_id, d.installer_name
 ORDER BY zips DESC, d.installer_name
 """
+
+CITY_COMPETITION_BY_YEAR = WAREHOUSE_CTES + """,
+placed AS (
+  SELECT DISTINCT z.city_name, z.state_name, CAST(year(s.installation_date) AS INTEGER) AS year, s.system_id,
+         NULLIF(s.installer_name, '-9999') AS installer
+  FROM survey_valid s JOIN zip_dim z USING (zip_code) WHERE s.installation_date IS NOT NULL
+)
+SELECT city_name, state_name, year, count(DISTINCT system_id) AS systems, count(DISTINCT installer) AS installers,
+       count(DISTINCT installer) FILTER (NOT EXISTS (
+         SELECT 1 FROM placed e WHERE e.city_name = p.city_name AND e.state_name IS NOT DISTINCT FROM p.state_name
+           AND e.installer = p.installer AND e.year < p.year)) AS new_installers
+FROM placed p GROUP BY ALL"""
+
+CITY_UTILITY_RATES = WAREHOUSE_CTES + """
+SELECT city_name, state_name, 1000 * sum(rev) / NULLIF(sum(cust), 0) AS average_yearly_bill,
+       1000 * sum(mwh) / NULLIF(sum(cust), 0) AS average_yearly_kwh,
+       (1000 * sum(rev) / NULLIF(sum(cust), 0)) / NULLIF(1000 * sum(mwh) / NULLIF(sum(cust), 0), 0) AS implied_price
+FROM pairs JOIN zip_dim USING (zip_code) GROUP BY city_name, state_name"""
+
+LOAD_INSTALL_FACT = WAREHOUSE_CTES + """,
+makers AS (
+  SELECT module_manufacturer_1, row_number() OVER (ORDER BY module_manufacturer_1) - 1 AS manufacturer_id
+  FROM (SELECT DISTINCT module_manufacturer_1 FROM survey_valid WHERE module_manufacturer_1 IS NOT NULL)
+)
+SELECT DISTINCT system_id, zip_code, installation_date, installer_id, manufacturer_id,
+       NULLIF(module_model_1, '-9999') AS module_model_id, NULLIF(module_efficiency_1, -9999) AS module_efficiency,
+       NULLIF(feedin_tariff, -9999) AS feedin_tariff
+FROM survey_valid LEFT JOIN installer_dim USING (installer_name) LEFT JOIN makers USING (module_manufacturer_1)"""
