@@ -7,6 +7,7 @@ import os
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +54,30 @@ def test_csv_files_bind_by_their_own_header(spark, scratch_dir):
     assert rows[3].name == ""
 
 
+def test_csv_headers_are_mapped_and_other_columns_ignored(spark, scratch_dir):
+    # Made-up rows: the second file has one more column, another order and a name with a space.
+    _write_text(f"{scratch_dir}/in/a b.csv", "Number,Full Name\n1,x\n", LATIN_1)
+    _write_text(f"{scratch_dir}/in/c.csv", "Remark,Full Name,Number\n?,\"y, z\",2\n", LATIN_1)
+    _write_text(f"{scratch_dir}/in/empty.csv", "", LATIN_1)
+    schema, headers = T.StructType(SCHEMA.fields[:2]), {"Number": "id", "Full Name": "name"}
+    rows = read_csv_by_header(spark, f"{scratch_dir}/in", schema, headers=headers).collect()
+    assert sorted(map(tuple, rows)) == [(1, "x"), (2, "y, z")]
+    _write_text(f"{scratch_dir}/in/d.csv", "Number\n3\n", LATIN_1)
+    with pytest.raises(ValueError, match="lacks the columns name"):
+        read_csv_by_header(spark, f"{scratch_dir}/in", schema, headers=headers)
+
+
+def test_failed_write_keeps_the_old_tables(spark, scratch_dir):
+    star_tables.create_database(spark, "replace_test", f"{scratch_dir}/db")
+    star_tables.replace_tables({"notes": spark.range(3)}, "replace_test")
+    broken = spark.range(2).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        star_tables.replace_tables({"notes": spark.range(5), "more": broken}, "replace_test")
+    assert star_tables.table(spark, "replace_test", "notes").count() == 3
+    star_tables.replace_tables({"notes": spark.range(5)}, "replace_test")
+    assert star_tables.table(spark, "replace_test", "notes").count() == 5
+
+
 def test_csv_write_and_read_back_keeps_values(spark, scratch_dir):
     df = spark.createDataFrame(
         [(1, "00501", 0.1 + 0.2, None), (2, 'a "q", é', None, ""), (3, None, -0.0, " x ")],
