@@ -164,6 +164,17 @@ def test_likeness_prefers_text_like_the_target(spark):
     assert scores[500] == 0 and len(blind) == 121
 
 
+def test_likeness_to_chosen_documents_equals_that_to_their_texts(spark):
+    rng = random.Random(5)
+    rows = [(k, sentence(rng, rng.randint(1, 40))) for k in range(60)] + [(60, None), (61, "")]
+    frame = spark.createDataFrame(rows, DOCUMENTS)
+    chosen = frame.where("doc_id % 3 = 0")
+    with Scratch(spark) as scratch:
+        by_text = {r.doc_id: tuple(r) for r in target_likeness(frame, chosen, scratch).collect()}
+        by_id = {r.doc_id: tuple(r) for r in target_likeness(frame, frame, scratch, members=chosen.select("doc_id")).collect()}
+    assert by_id == by_text and len(by_id) == 62
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit([7, 5, 3, 2], 10) == [0, 1, 0, 1]
     assert best_fit([6, 6, 4, 4], 10) == [0, 1, 0, 1] or best_fit([6, 6, 4, 4], 10) == [0, 1, 1, 0]

@@ -123,4 +123,4 @@ def likeness_to_good_documents(spark: SparkSession, source_dir: str) -> DataFram
     documents = read(spark, source_dir, "documents")
     good = read(spark, source_dir, "labels").where("quality = 1").select("doc_id")
     with Scratch(spark) as scratch:
-        return target_likeness(documents, documents.join(good, "doc_id", "left_semi"), scratch)
+        return target_likeness(documents, documents, scratch, members=good)

@@ -1,8 +1,8 @@
 """How much more a document resembles a target collection than the whole corpus.
 
 Two word-pair models, one of the target and one of all documents, share a
-vocabulary: the most frequent words of the target, and one entry for all other
-words.  A document's score is the mean, over its words, of the target model's
+vocabulary: the most frequent words of all documents, and one entry for all
+other words.  A document's score is the mean, over its words, of the target model's
 loss less the background model's.  Low scores mark text like the target.
 
 Counts are kept in tables of fixed size, addressed by hash, so the models have
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from zipmart.llm.storage import Scratch
 from zipmart.llm.wordhash import SPACED_WORD, hash_words, mix, text_chunks
 
-#: Words that the two models tell apart, and slots of their word-pair tables.
-VOCABULARY = 1 << 16
+#: Words that the two models tell apart (two bytes hold a word's number), and slots of their word-pair tables.
+VOCABULARY = (1 << 16) - 1
 PAIR_SLOTS = 1 << 22
 _BLOCK = 1 << 17  # counts are summed in blocks of so many slots
 _GROUPS = 32  # partial sums per block before the last one
@@ -43,39 +43,66 @@ class _Pairs:
     def __init__(self, vocabulary: np.ndarray):
         self._words = vocabulary
 
-    def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's number and that of the one before it, the slot of
-        the two, and the texts' bounds.
-
-        Number 0 stands for unknown words; the word before a text's first counts as unknown.
-        """
+    def numbers(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number, 0 for unknown words, and the texts' bounds."""
         words, bounds = hash_words(data, offsets, SPACED_WORD)
         at = np.minimum(np.searchsorted(self._words, words), max(len(self._words) - 1, 0))
-        numbers = np.where(self._words[at] == words, at + 1, 0) if len(self._words) else np.zeros(len(words), np.int64)
-        before = np.concatenate([[0], numbers[:-1]])[: len(numbers)]
-        before[bounds[:-1][bounds[:-1] < len(numbers)]] = 0
-        pairs = (before.astype(np.uint64) << np.uint64(32)) | numbers.astype(np.uint64)
-        return numbers, before, (mix(pairs) % np.uint64(PAIR_SLOTS)).astype(np.int64), bounds
+        return np.where(self._words[at] == words, at + 1, 0) if len(self._words) else np.zeros(len(words), np.int64), bounds
+
 
+def _slots(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word before each word, and the slot of the two; before a text's first word comes an unknown one."""
+    before = np.concatenate([[0], numbers[:-1]])[: len(numbers)]
+    before[bounds[:-1][bounds[:-1] < len(numbers)]] = 0
+    pairs = (before.astype(np.uint64) << np.uint64(32)) | numbers.astype(np.uint64)
+    return before, (mix(pairs) % np.uint64(PAIR_SLOTS)).astype(np.int64)
 
-def _count_tables(vocabulary: np.ndarray):
-    """Add up a task's word and pair counts; yields them in blocks."""
+
+def _numbered(vocabulary: np.ndarray):
+    """Turn texts into their words' numbers, two bytes each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, table = _Pairs(vocabulary), np.zeros(PAIR_SLOTS + _BLOCK, dtype=np.int64)
+        pairs = _Pairs(vocabulary)
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
-                numbers, _, slots, _ = pairs.of(data, offsets)
-                np.add.at(table, slots, 1)
-                table[PAIR_SLOTS : PAIR_SLOTS + VOCABULARY + 1] += np.bincount(numbers, minlength=VOCABULARY + 1)
-        group = TaskContext.get().partitionId() % _GROUPS
-        for number, block in enumerate(table.reshape(-1, _BLOCK)):
-            if block.any():
-                yield _block_row(number, group, block)
+            for row, data, offsets in text_chunks(batch.column(1)):
+                numbers, bounds = pairs.numbers(data, offsets)
+                parts = np.split(numbers.astype(np.uint16), bounds[1:-1])
+                words = pa.array([x.tobytes() for x in parts], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(words)), words], ["doc_id", "words"])
 
     return run
 
 
+def _count_tables(batches: Iterator[pa.RecordBatch], chunks) -> Iterator[pa.RecordBatch]:
+    """Add up a task's word and pair counts; yields them in blocks.
+
+    ``chunks`` gives the words' numbers and the texts' bounds for parts of a column.
+    """
+    table = np.zeros(PAIR_SLOTS + _BLOCK, dtype=np.int64)
+    for batch in batches:
+        for numbers, bounds in chunks(batch.column(0)):
+            np.add.at(table, _slots(numbers, bounds)[1], 1)
+            table[PAIR_SLOTS : PAIR_SLOTS + VOCABULARY + 1] += np.bincount(numbers, minlength=VOCABULARY + 1)
+    group = TaskContext.get().partitionId() % _GROUPS
+    for number, block in enumerate(table.reshape(-1, _BLOCK)):
+        if block.any():
+            yield _block_row(number, group, block)
+
+
+def _count_texts(vocabulary: np.ndarray):
+    pairs = _Pairs(vocabulary)
+    return lambda batches: _count_tables(batches, lambda texts: (pairs.numbers(*chunk[1:]) for chunk in text_chunks(texts)))
+
+
+def _count_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words in column:  # one text at a time, which bounds the memory by the longest
+            numbers = np.frombuffer(words.as_buffer(), np.uint16).astype(np.int64)
+            yield numbers, np.array([0, len(numbers)])
+
+    return _count_tables(batches, chunks)
+
+
 def _block_row(number: int, group: int, block: np.ndarray) -> pa.RecordBatch:
     columns = [pa.array([number], pa.int32()), pa.array([group], pa.int32()), pa.array([block.tobytes()], pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["block", "part", "counts"])
@@ -95,10 +122,10 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block_row(*current, total)
 
 
-def _model(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _model(rows: DataFrame, count) -> tuple[np.ndarray, np.ndarray]:
     """Model of a collection: counts of pairs and of single words, as tables of the fixed size."""
     schema = "block int, part int, counts binary"
-    rows = texts.mapInArrow(_count_tables(vocabulary), schema)
+    rows = rows.mapInArrow(count, schema)
     for keys in (["block", "part"], ["block"]):
         if keys == ["block"]:
             rows = rows.withColumn("part", F.lit(0))
@@ -115,21 +142,28 @@ def _word_losses(pairs: np.ndarray, singles: np.ndarray, numbers: np.ndarray, be
     return -np.log((pairs[slots] + _PRIOR * single) / (np.maximum(singles[before], pairs[slots]) + _PRIOR))
 
 
-def target_likeness(documents: DataFrame, target: DataFrame, scratch: Scratch) -> DataFrame:
+def target_likeness(documents: DataFrame, target: DataFrame, scratch: Scratch, members: DataFrame | None = None) -> DataFrame:
     """Cross-entropy difference of every document between ``target`` and all of ``documents``.
 
-    ``documents`` needs ``doc_id`` and ``text``, ``target`` a ``text``.  Returns
-    ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (mean per word)
-    and ``score``, their difference.  Texts without words have losses and a
-    score of 0.  With an empty target all words are unknown, and scores are 0.
+    ``documents`` needs ``doc_id`` and ``text``, ``target`` a ``text``.  With
+    ``members`` only the rows of ``target`` whose ``doc_id`` it holds count;
+    they are picked after their words became numbers, so no text is shuffled.
+
+    Returns ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (mean
+    per word) and ``score``, their difference.  Texts without words have losses
+    and a score of 0.  With an empty target its model finds all words equally likely.
     """
-    target = scratch.store(target.select(F.col("text").cast("string").alias("text")), "target")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    frequent = (
-        target.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY)
-    )
-    vocabulary = np.sort(np.array([r["word"] for r in frequent.select("word", "n").collect()], dtype=np.int64).view(np.uint64))
-    models = [_model(target, vocabulary), _model(texts.select("text"), vocabulary)]
+    text = F.col("text").cast("string").alias("text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text)
+    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    vocabulary = np.sort(np.array([r["word"] for r in frequent], dtype=np.int64).view(np.uint64))
+    if members is None:
+        of_target = _model(target.select(text), _count_texts(vocabulary))
+    else:
+        numbered = target.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(_numbered(vocabulary), "doc_id long, words binary")
+        of_target = _model(numbered.join(members.select("doc_id"), "doc_id", "left_semi").select("words"), _count_numbers)
+    models = [of_target, _model(texts.select("text"), _count_texts(vocabulary))]
     shared = scratch.spark.sparkContext.broadcast((vocabulary, models))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +171,8 @@ def target_likeness(documents: DataFrame, target: DataFrame, scratch: Scratch) -
         pairs = _Pairs(vocabulary)
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1)):
-                numbers, before, slots, bounds = pairs.of(data, offsets)
+                numbers, bounds = pairs.numbers(data, offsets)
+                before, slots = _slots(numbers, bounds)
                 n = np.diff(bounds)
                 means = []
                 for model in models:
