@@ -82,7 +82,7 @@ def _count_tables(batches: Iterator[pa.RecordBatch], chunks) -> Iterator[pa.Reco
     for batch in batches:
         for numbers, bounds in chunks(batch.column(0)):
             np.add.at(table, _slots(numbers, bounds)[1], 1)
-            table[PAIR_SLOTS : PAIR_SLOTS + VOCABULARY + 1] += np.bincount(numbers, minlength=VOCABULARY + 1)
+            np.add.at(table, PAIR_SLOTS + numbers, 1)
     group = TaskContext.get().partitionId() % _GROUPS
     for number, block in enumerate(table.reshape(-1, _BLOCK)):
         if block.any():
