@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -175,6 +177,33 @@ def test_likeness_to_chosen_documents_equals_that_to_their_texts(spark):
     assert by_id == by_text and len(by_id) == 62
 
 
+def test_likeness_counts_every_word_and_pair(spark):
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"rare{k}x{i} {rng.choice('abc')}" for i in range(700))) for k in range(100)]
+    rows += [(k, sentence(rng, rng.randint(1, 40)).lower()) for k in range(100, 160)] + [(160, None), (161, " "), (162, "a"), (162, "a b")]
+    chosen = {k for k, _ in rows if k % 3 == 0}
+    single, pair = [Counter(), Counter()], [Counter(), Counter()]
+    for k, text in rows:
+        words = ["", *(text or "").split()]
+        for model in range(1 + (k in chosen)):
+            single[model].update(words)
+            pair[model].update(zip(words, words[1:]))
+    expected = []
+    for k, text in rows:
+        words = ["", *(text or "").split()]
+        losses = []
+        for one, two in zip(single, pair):
+            size = one.total() + len(single[0])
+            p = [(two[a, b] + 5 * (one[b] + 1) / size) / (one[a] + 5) for a, b in zip(words, words[1:])]
+            losses.append(-sum(map(math.log, p)) / max(len(p), 1))
+        expected.append((k, len(words) - 1, losses[1], losses[0], losses[1] - losses[0]))
+    frame = spark.createDataFrame(rows, DOCUMENTS)
+    with Scratch(spark) as scratch:
+        got = target_likeness(frame, frame, scratch, members=spark.createDataFrame([(k,) for k in chosen], "doc_id long")).collect()
+    assert len(single[0]) > 1 << 16
+    assert np.allclose(sorted(map(tuple, got)), sorted(expected))
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit([7, 5, 3, 2], 10) == [0, 1, 0, 1]
     assert best_fit([6, 6, 4, 4], 10) == [0, 1, 0, 1] or best_fit([6, 6, 4, 4], 10) == [0, 1, 1, 0]

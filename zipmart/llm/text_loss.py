@@ -1,185 +1,189 @@
 """How much more a document resembles a target collection than the whole corpus.
 
 Two word-pair models, one of the target and one of all documents, share a
-vocabulary: the most frequent words of all documents, and one entry for all
-other words.  A document's score is the mean, over its words, of the target model's
-loss less the background model's.  Low scores mark text like the target.
-
-Counts are kept in tables of fixed size, addressed by hash, so the models have
-the same bounded size for any corpus; tasks add up their own counts first.
+vocabulary: every word that occurs, and the boundary that leads each text.  A
+document's score is the mean, over its words, of the target model's loss less
+the background model's.  Low scores mark text like the target.
+
+All words and word pairs are counted, however rare.  No task holds all counts:
+documents are dealt into parts, and a part sends each of its distinct words and
+pairs once, with its own counts, to the bucket of hashes that they fall in.
+There the counts are added up, and each part gets back the totals of what it
+sent.  So a frequent pair costs a bucket one entry a part, not one a document.
+Words and pairs are told apart by 63 bits of hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipmart.llm.storage import Scratch
-from zipmart.llm.wordhash import SPACED_WORD, hash_words, mix, text_chunks
+from zipmart.llm.wordhash import CHUNK_BYTES, SPACED_WORD, hash_words, mix, text_chunks
 
-#: Words that the two models tell apart (two bytes hold a word's number), and slots of their word-pair tables.
-VOCABULARY = (1 << 16) - 1
-PAIR_SLOTS = 1 << 22
-_BLOCK = 1 << 17  # counts are summed in blocks of so many slots
-_GROUPS = 32  # partial sums per block before the last one
+#: Text in a part, which bounds a task's memory; the number of parts and of buckets grows with the corpus.
+PART_BYTES = 1 << 24
+_LEAST_BITS = 6  # 64 parts at least, for small inputs to use all cores
 _PRIOR = 5.0  # weight of the single-word estimate, in words
+_BOUNDARY = np.uint64(0)
+_WORD = np.uint64(1)  # lowest bit of a key: set for words, clear for pairs
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_COUNTS = "part int, bucket int, keys binary, background binary, target binary"
+_TOTALS = "part int, bucket int, background binary, target binary, words array<long>"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values' lowest bytes, then their second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column]
+
+
+class _Words:
+    """The words of some texts, each text led by a boundary, and the distinct keys of words and pairs.
+
+    ``keys`` is sorted; ``at`` has each word's place in it, and ``pairs_at``
+    that of the pair ending at each word in ``ends``, which are all but boundaries.
+    """
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, offsets in text_chunks(batch.column(0)):
-            words, counts = np.unique(hash_words(data, offsets, SPACED_WORD)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+    def __init__(self, chunks: Iterable[tuple[int, np.ndarray, np.ndarray]]):
+        rows, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for _, data, offsets in chunks:
+            words, bounds = hash_words(data, offsets, SPACED_WORD)
+            rows.append(np.insert(words, bounds[:-1], _BOUNDARY))
+            sizes.append(np.diff(bounds))
+        row, self.sizes = np.concatenate(rows), np.concatenate(sizes)
+        is_word = np.ones(len(row), dtype=bool)
+        is_word[np.cumsum(self.sizes + 1) - self.sizes - 1] = False
+        self.ends = np.flatnonzero(is_word)
+        pairs = mix(row[self.ends - 1] * _FACTOR + row[self.ends]) & ~_WORD
+        self.keys, at = np.unique(np.concatenate([row | _WORD, pairs]), return_inverse=True)
+        self.at, self.pairs_at = at[: len(row)], at[len(row) :]
 
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen texts."""
+        at = np.concatenate([self.at[np.repeat(chosen, self.sizes + 1)], self.pairs_at[np.repeat(chosen, self.sizes)]])
+        return np.bincount(at, minlength=len(self.keys)).astype(np.uint32)
 
-class _Pairs:
-    """Vocabulary numbers of words and table slots of word pairs."""
 
-    def __init__(self, vocabulary: np.ndarray):
-        self._words = vocabulary
+def _documents(rows: pa.Table) -> tuple[pa.ChunkedArray, _Words]:
+    """IDs and words of a part's documents."""
+    texts = rows.filter(pc.invert(rows["is_mark"]))
+    return texts["doc_id"], _Words(chunk for texts in texts["text"].chunks for chunk in text_chunks(texts))
 
-    def numbers(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number, 0 for unknown words, and the texts' bounds."""
-        words, bounds = hash_words(data, offsets, SPACED_WORD)
-        at = np.minimum(np.searchsorted(self._words, words), max(len(self._words) - 1, 0))
-        return np.where(self._words[at] == words, at + 1, 0) if len(self._words) else np.zeros(len(words), np.int64), bounds
 
+def _bucket_rows(part: int, bits: int, words: _Words, background: np.ndarray, target: np.ndarray) -> pa.Table:
+    """One row for every bucket, also for those that get no keys."""
+    n = 1 << bits
+    cuts = np.searchsorted(words.keys, np.arange(1, n, dtype=np.uint64) << np.uint64(64 - bits))
+    columns = [pa.array([_packed(x) for x in np.split(values, cuts)], pa.binary()) for values in (words.keys, background, target)]
+    return pa.table([np.full(n, part, np.int32), np.arange(n, dtype=np.int32), *columns], ["part", "bucket", "keys", "background", "target"])
 
-def _slots(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the word before each word, and the slot of the two; before a text's first word comes an unknown one."""
-    before = np.concatenate([[0], numbers[:-1]])[: len(numbers)]
-    before[bounds[:-1][bounds[:-1] < len(numbers)]] = 0
-    pairs = (before.astype(np.uint64) << np.uint64(32)) | numbers.astype(np.uint64)
-    return before, (mix(pairs) % np.uint64(PAIR_SLOTS)).astype(np.int64)
 
+def _count_documents(bits: int):
+    """Count a part's words and pairs, in all its documents and in those marked as target."""
 
-def _numbered(vocabulary: np.ndarray):
-    """Turn texts into their words' numbers, two bytes each."""
+    def run(rows: pa.Table) -> pa.Table:
+        ids, words = _documents(rows)
+        chosen = pc.is_in(ids, rows.filter(rows["is_mark"])["doc_id"], skip_nulls=True).to_numpy()
+        return _bucket_rows(rows["part"][0].as_py(), bits, words, words.count(np.ones_like(chosen)), words.count(chosen))
+
+    return run
+
+
+def _count_target(bits: int):
+    """Count texts that are no documents; as part -1 they get nothing back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _Pairs(vocabulary)
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
-                numbers, bounds = pairs.numbers(data, offsets)
-                parts = np.split(numbers.astype(np.uint16), bounds[1:-1])
-                words = pa.array([x.tobytes() for x in parts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(words)), words], ["doc_id", "words"])
+            chunks = text_chunks(batch.column(0))
+            while some := list(islice(chunks, PART_BYTES // CHUNK_BYTES)):
+                words = _Words(some)
+                counts = words.count(np.ones(len(words.sizes), dtype=bool))
+                yield from _bucket_rows(-1, bits, words, np.zeros_like(counts), counts).to_batches()
 
     return run
 
 
-def _count_tables(batches: Iterator[pa.RecordBatch], chunks) -> Iterator[pa.RecordBatch]:
-    """Add up a task's word and pair counts; yields them in blocks.
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Totals of one bucket's keys, sent back to each part in the order of its keys.
 
-    ``chunks`` gives the words' numbers and the texts' bounds for parts of a column.
+    ``words`` has the bucket's distinct words, and how often words of it occur in all documents and in the target.
     """
-    table = np.zeros(PAIR_SLOTS + _BLOCK, dtype=np.int64)
-    for batch in batches:
-        for numbers, bounds in chunks(batch.column(0)):
-            np.add.at(table, _slots(numbers, bounds)[1], 1)
-            np.add.at(table, PAIR_SLOTS + numbers, 1)
-    group = TaskContext.get().partitionId() % _GROUPS
-    for number, block in enumerate(table.reshape(-1, _BLOCK)):
-        if block.any():
-            yield _block_row(number, group, block)
-
-
-def _count_texts(vocabulary: np.ndarray):
-    pairs = _Pairs(vocabulary)
-    return lambda batches: _count_tables(batches, lambda texts: (pairs.numbers(*chunk[1:]) for chunk in text_chunks(texts)))
-
-
-def _count_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for words in column:  # one text at a time, which bounds the memory by the longest
-            numbers = np.frombuffer(words.as_buffer(), np.uint16).astype(np.int64)
-            yield numbers, np.array([0, len(numbers)])
-
-    return _count_tables(batches, chunks)
-
-
-def _block_row(number: int, group: int, block: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([number], pa.int32()), pa.array([group], pa.int32()), pa.array([block.tobytes()], pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["block", "part", "counts"])
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum rows of equal block and part; the rows arrive sorted by both."""
-    current, total = None, None
-    for batch in batches:
-        for number, group, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if current != (number, group):
-                if current:
-                    yield _block_row(*current, total)
-                current, total = (number, group), np.zeros(_BLOCK, dtype=np.int64)
-            total += np.frombuffer(counts, np.int64)
-    if current:
-        yield _block_row(*current, total)
-
-
-def _model(rows: DataFrame, count) -> tuple[np.ndarray, np.ndarray]:
-    """Model of a collection: counts of pairs and of single words, as tables of the fixed size."""
-    schema = "block int, part int, counts binary"
-    rows = rows.mapInArrow(count, schema)
-    for keys in (["block", "part"], ["block"]):
-        if keys == ["block"]:
-            rows = rows.withColumn("part", F.lit(0))
-        rows = rows.repartition(*keys).sortWithinPartitions("block", "part").mapInArrow(_add_blocks, schema)
-    table = np.zeros(PAIR_SLOTS + _BLOCK, dtype=np.float32)
-    for row in rows.toLocalIterator():
-        table[row["block"] * _BLOCK : (row["block"] + 1) * _BLOCK] = np.frombuffer(row["counts"], np.int64)
-    return table[:PAIR_SLOTS], table[PAIR_SLOTS : PAIR_SLOTS + VOCABULARY + 1]
-
-
-def _word_losses(pairs: np.ndarray, singles: np.ndarray, numbers: np.ndarray, before: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Negative log-probability of each word after the one before it."""
-    single = (singles[numbers] + 1) / (singles.sum(dtype=np.float64) + len(singles))
-    return -np.log((pairs[slots] + _PRIOR * single) / (np.maximum(singles[before], pairs[slots]) + _PRIOR))
+    sent = _unpacked(rows["keys"], np.uint64)
+    keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+    totals = [
+        np.bincount(at, np.concatenate(_unpacked(rows[name], np.uint32)), len(keys)).astype(np.int64) for name in ("background", "target")
+    ]
+    is_word = (keys & _WORD).astype(bool)
+    words = [int(is_word.sum()), *(int(total[is_word].sum()) for total in totals)]
+    own = np.split(at, np.cumsum([len(x) for x in sent])[:-1])
+    back = [(part, places) for part, places in zip(rows["part"].to_pylist(), own, strict=True) if part >= 0]
+    columns = [
+        pa.array([part for part, _ in back], pa.int32()),
+        pa.array([rows["bucket"][0].as_py()] * len(back), pa.int32()),
+        *(pa.array([_packed(total[places]) for _, places in back], pa.binary()) for total in totals),
+        pa.array([words] * len(back), pa.list_(pa.int64())),
+    ]
+    return pa.table(columns, ["part", "bucket", "background", "target", "words"])
+
+
+def _score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+    """Mean losses of a part's documents."""
+    ids, words = _documents(rows)
+    totals = totals.sort_by("bucket")
+    distinct, of_all, of_target = np.sum(totals["words"].to_pylist(), axis=0)
+    n, means = words.sizes, []
+    for name, size in (("target", of_target), ("background", of_all)):
+        counts = np.concatenate(_unpacked(totals[name], np.int64))
+        single = (counts[words.at[words.ends]] + 1) / (size + distinct)
+        before = counts[words.at[words.ends - 1]]
+        losses = np.log(before + _PRIOR) - np.log(counts[words.pairs_at] + _PRIOR * single)
+        means.append(np.bincount(np.repeat(np.arange(len(n)), n), losses, len(n)) / np.maximum(n, 1))
+    return pa.table([ids, n, *means], ["doc_id", "n_words", "target_loss", "background_loss"])
 
 
 def target_likeness(documents: DataFrame, target: DataFrame, scratch: Scratch, members: DataFrame | None = None) -> DataFrame:
     """Cross-entropy difference of every document between ``target`` and all of ``documents``.
 
     ``documents`` needs ``doc_id`` and ``text``, ``target`` a ``text``.  With
-    ``members`` only the rows of ``target`` whose ``doc_id`` it holds count;
-    they are picked after their words became numbers, so no text is shuffled.
+    ``members`` only the rows of ``target`` whose ``doc_id`` it holds count; if
+    ``target`` is ``documents`` itself, they are marked where they are counted.
 
     Returns ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (mean
     per word) and ``score``, their difference.  Texts without words have losses
     and a score of 0.  With an empty target its model finds all words equally likely.
     """
-    text = F.col("text").cast("string").alias("text")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    vocabulary = np.sort(np.array([r["word"] for r in frequent], dtype=np.int64).view(np.uint64))
+    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    texts = documents.select(doc_id, text, F.lit(False).alias("is_mark"))
+    others, marks = None, scratch.spark.createDataFrame([], "doc_id long")
     if members is None:
-        of_target = _model(target.select(text), _count_texts(vocabulary))
+        others = target.select(text)
+    elif target is documents:
+        marks = members.select(doc_id).where("doc_id is not null")
     else:
-        numbered = target.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(_numbered(vocabulary), "doc_id long, words binary")
-        of_target = _model(numbered.join(members.select("doc_id"), "doc_id", "left_semi").select("words"), _count_numbers)
-    models = [of_target, _model(texts.select("text"), _count_texts(vocabulary))]
-    shared = scratch.spark.sparkContext.broadcast((vocabulary, models))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, models = shared.value
-        pairs = _Pairs(vocabulary)
-        for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
-                numbers, bounds = pairs.numbers(data, offsets)
-                before, slots = _slots(numbers, bounds)
-                n = np.diff(bounds)
-                means = []
-                for model in models:
-                    sums = np.concatenate([[0], np.cumsum(_word_losses(*model, numbers, before, slots))])
-                    means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1))
-                columns = [batch.column(0).slice(row, len(n)), pa.array(n), *map(pa.array, means)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    scored = texts.mapInArrow(run, "doc_id long, n_words long, target_loss double, background_loss double")
+        others = target.join(members.select("doc_id"), "doc_id", "left_semi").select(text)
+    n_bytes = sum(x.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for x in (texts, others) if x is not None)
+    bits = max(_LEAST_BITS, (n_bytes // PART_BYTES).bit_length())
+
+    # Texts without an ID are dealt by their content.
+    part = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << bits)).cast("int").alias("part")
+    rows = texts.unionByName(marks.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_mark")))
+    dealt = rows.select(part, "doc_id", "text", "is_mark").repartition("part")
+    counts = dealt.groupBy("part").applyInArrow(_count_documents(bits), _COUNTS)
+    if others is not None:
+        counts = counts.unionByName(others.mapInArrow(_count_target(bits), _COUNTS))
+    totals = counts.groupBy("bucket").applyInArrow(_add_up, _TOTALS)
+    scored = dealt.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(
+        _score, "doc_id long, n_words long, target_loss double, background_loss double"
+    )
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
