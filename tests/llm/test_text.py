@@ -123,6 +123,15 @@ def test_main_text_of_a_page(before, after):
     assert main_text(PAGE % (before, after)) == "\n\n".join(blocks)
 
 
+def test_main_text_outside_of_articles_and_links_inside():
+    body = "It was the best of the days that we had in the town, and all of us went to see the river and the old bridge."
+    links = "<ul><li><a href=1>One more story</a><li><a href=2>And one more</a></ul>"
+    teaser = "<article><h2><a href=3>A teaser</a></h2><p>Read it now</p></article>"
+    assert main_text(f"<h1>Title</h1><p>{body}</p><p>Short.</p><p>{body}</p>{teaser}{teaser}{teaser}<a href=4>All</a>") == f"Title\n\n{body}\n\nShort.\n\n{body}"
+    assert main_text(f"<article><h1>Title</h1>{links}<p>{body}</p>{links}<p>Buy two</p>{links}</article>") == f"Title\n\n{body}"
+    assert main_text("<div>Start</div><main><p>Only a few words</main>") == "Only a few words"
+
+
 def test_pages_with_odd_markup(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>a < b"), (4, "u", "<!-- open"), (5, "u", "plain \n text"), (6, "u", "</div></p><p>x")]
     got = {r.page_id: (r.text, r.n_chars) for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

@@ -4,7 +4,7 @@ A page is cut into blocks of text at its block-level tags.  The first pass
 decides the clear ones from their length, the share of stop words and the
 share of linked text, and from regions that are marked as navigation, adverts,
 comments and the like.  In the second, undecided blocks take the label of
-their nearest decided neighbours.
+their nearest decided neighbours; standing in an article element speaks for them.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ LONG_CHARS, STOP_SHARE, LINK_SHARE = 70, 0.2, 0.5
 class Block:
     """A run of text between block-level tags; ``good`` is None while undecided."""
 
-    article: int | None
+    article: bool
     marked: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -82,9 +82,9 @@ def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks that hold text, in page order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, int | None, bool]] = []  # tag, its article, whether it is in a marked region
-    article, marked, articles, links, at = None, False, 0, 0, 0
-    block = Block(None, False)
+    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is in an article and in a marked region
+    article, marked, links, at = False, False, 0, 0
+    block = Block(False, False)
 
     def finish() -> None:
         nonlocal block
@@ -115,15 +115,13 @@ def split_blocks(html: str) -> list[Block]:
             if any(name == tag for name, _, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-                article, marked = open_tags[-1][1:] if open_tags else (None, False)
-        elif tag in _BLOCK or _is_marked(tag, token[4], article is not None):
+                article, marked = open_tags[-1][1:] if open_tags else (False, False)
+        elif tag in _BLOCK or _is_marked(tag, token[4], article):
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-                article, marked = open_tags[-1][1:] if open_tags else (None, False)
-            if tag in _ARTICLE and article is None:
-                articles += 1
-                article = articles
-            marked = marked or _is_marked(tag, token[4], article is not None)
+                article, marked = open_tags[-1][1:] if open_tags else (False, False)
+            article = article or tag in _ARTICLE
+            marked = marked or _is_marked(tag, token[4], article)
             if tag != "hr":
                 open_tags.append((tag, article, marked))
         if tag in _BLOCK or block.marked != marked:
@@ -136,16 +134,12 @@ def split_blocks(html: str) -> list[Block]:
 
 def label_blocks(blocks: list[Block]) -> None:
     """Decide for every block whether it belongs to the main text."""
-    has_article = any(b.article and not b.marked for b in blocks)
     for b in blocks:
-        if b.marked or (has_article and not b.article):
-            b.good = False
-        elif not has_article and b.linked > LINK_SHARE * len(b.text):
+        if b.marked or b.linked > LINK_SHARE * len(b.text):
             b.good = False
         elif len(b.text) >= LONG_CHARS:
             words = b.text.lower().split(" ")
             b.good = True if sum(map(STOP_WORDS.__contains__, words)) >= STOP_SHARE * len(words) else None
-    # Undecided blocks look to both sides; the edges of an article count as part of it.
     nearest: list[list[tuple[int, bool]]] = [[] for _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: tuple[int, bool] | None = None
@@ -154,14 +148,19 @@ def label_blocks(blocks: list[Block]) -> None:
                 continue
             if blocks[k].good is not None:
                 last = (k, blocks[k].good)
-            elif blocks[k].article:
-                nearest[k].append((k, True))
             elif last:
                 nearest[k].append((abs(last[0] - k), last[1]))
+    has_article = any(b.article and not b.marked for b in blocks)
     for b, sides in zip(blocks, nearest, strict=True):
-        if b.good is None:
-            closest = min((distance for distance, _ in sides), default=0)
-            b.good = any(good for distance, good in sides if distance == closest) if sides else True
+        if b.good is not None:
+            continue
+        if b.article:  # speaks for the block unless both sides speak against it
+            b.good = len(sides) < 2 or any(good for _, good in sides)
+        elif sides:
+            closest = min(distance for distance, _ in sides)
+            b.good = any(good for distance, good in sides if distance == closest)
+        else:
+            b.good = not has_article
 
 
 def main_text(html: str | None) -> str:
