@@ -132,6 +132,25 @@ def test_main_text_outside_of_articles_and_links_inside():
     assert main_text("<div>Start</div><main><p>Only a few words</main>") == "Only a few words"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>t</title><meta charset=utf-8><body><p>Some text", "Some text"),
+        ("<head><title>t</title><style>p{}</style><p>Some text", "Some text"),
+        ("<head><noscript><link href=a></head><p>Some text", "Some text"),
+        ('<p>Some <svg class="icon" viewBox="0 0 1 1"/>text</p><p>More</p>', "Some text\n\nMore"),
+        ("<p>Some <math/>text</p><p>More</p>", "Some text\n\nMore"),
+        ("<p>Some text<svg><path d=a><g></p><p>More</p><svg><text>no</text></svg>", "Some text\n\nMore"),
+        ("<p>Some text <svg><path d=a><p>More", "Some text\n\nMore"),
+        ("<p>Some <svg><title/><g><path/></g><foreignObject><div>no</div></foreignObject></svg>text", "Some text"),
+        ("<div><button>no</div>Some text<select><option>no<option>no</select>", "Some text"),
+        ("<div>Some <noscript><div>no</div><img></noscript>text</div>", "Some text"),
+    ],
+)
+def test_left_out_elements_end_without_their_end_tag(html, text):
+    assert main_text(html) == text
+
+
 def test_pages_with_odd_markup(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>a < b"), (4, "u", "<!-- open"), (5, "u", "plain \n text"), (6, "u", "</div></p><p>x")]
     got = {r.page_id: (r.text, r.n_chars) for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

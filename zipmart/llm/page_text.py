@@ -39,6 +39,9 @@ _MARKS = frozenset(
 )
 _ASIDE = frozenset("aside button dialog dir fieldset footer form menu nav select".split())
 _ARTICLE = frozenset(["article", "main"])
+#: Elements whose text is left out without cutting the block around them.
+_SKIPPED = frozenset("button math noscript object select svg template".split())
+_DRAWN = frozenset(["math", "svg"])  # may close themselves, and end where a block begins
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -47,7 +50,7 @@ _BLOCK = frozenset(
 )
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|head|title|textarea|iframe|object|svg|math|select|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])(?!\s*/>)[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -73,16 +76,26 @@ class Block:
 def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body"):
+    if not attributes or tag in ("html", "head", "body"):
         return False
     names = " ".join(value for _, value in _NAMED.findall(attributes)).lower()
     return not _MARKS.isdisjoint(re.split(r"[^a-z]+", names)) or bool(_HIDDEN.search(attributes))
 
 
+def _ends_skipped(skipped: list[str], tag: str, is_end: bool, parents: set[str]) -> bool:
+    """Whether a tag ends a skipped element that lacks its own end tag."""
+    if tag in ("head", "body"):
+        return True
+    if is_end:
+        return tag not in skipped and tag not in _VOID and (skipped[-1] in _DRAWN or tag in parents)
+    return tag in _BLOCK and _DRAWN.issuperset(skipped[:1]) and "foreignobject" not in skipped and "annotation-xml" not in skipped
+
+
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks that hold text, in page order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is in an article and in a marked region
+    skipped: list[str] = []  # an element whose text is left out, and those open in it
     article, marked, links, at = False, False, 0, 0
     block = Block(False, False)
 
@@ -94,7 +107,7 @@ def split_blocks(html: str) -> list[Block]:
         block = Block(article, marked)
 
     def add(text: str) -> None:
-        if text:
+        if text and not skipped:
             text = unescape(text) if "&" in text else text
             block.parts.append(text)
             block.linked += len(text.strip()) if links else 0
@@ -105,6 +118,15 @@ def split_blocks(html: str) -> list[Block]:
         tag = (token[3] or "").lower()
         if not tag:
             continue
+        if skipped and _ends_skipped(skipped, tag, bool(token[2]), {name for name, *_ in open_tags}):
+            skipped.clear()
+        if skipped or (tag in _SKIPPED and not token[2]):
+            if token[2]:
+                if tag in skipped:
+                    del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
+            elif tag not in _VOID and not (token[4].endswith("/") and (tag in _DRAWN or (skipped and tag not in _BLOCK))):
+                skipped.append(tag)
+            continue
         if tag == "a":
             links = 0 if token[2] else 1
         elif tag == "br":
