@@ -58,6 +58,15 @@ def test_links_between_members_that_no_hub_covers(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_links_in_a_bucket_of_three_with_one_hub(spark):
+    stars = spark.createDataFrame([(7, k, 1, 1, 3) for k in (1, 2, 3)], "bucket long, id long, low long, other long, members long")
+    sets = spark.createDataFrame([(1, [5, 6]), (2, [1, 2, 3]), (3, [1, 2, 3])], "id long, shingles array<long>")
+    groups = spark.createDataFrame([], "id long, component_id long")
+    with Scratch(spark) as scratch:
+        found = near._remaining_links(stars, groups, sets, scratch, 85).collect()
+    assert {(min(r), max(r)) for r in found} == {(2, 3)}
+
+
 def test_near_duplicates_of_nothing(spark):
     with Scratch(spark) as scratch:
         assert near_duplicates(spark.createDataFrame([], DOCUMENTS), scratch).count() == 0

@@ -188,7 +188,7 @@ def near_duplicates(
 def _remaining_links(stars: DataFrame, groups: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Links between bucket members of different groups that no comparison with a hub covered."""
     members = (
-        stars.where("members > 3 and id != low and id != other")
+        stars.where("members > 2 and id != low and id != other")
         .select("bucket", "id")
         .join(groups, "id", "left")
         .select("bucket", "id", F.coalesce("component_id", "id").alias("component_id"))
