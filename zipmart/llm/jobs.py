@@ -17,6 +17,7 @@ from zipmart.llm.page_text import extract_pages
 from zipmart.llm.pieces import decode_documents, encode_documents
 from zipmart.llm.quality import score_quality
 from zipmart.llm.repeated_lines import drop_repeated_lines
+from zipmart.llm.secrets import BY_FORMAT, KINDS, find_secrets, labelled_words, learn_formats
 from zipmart.llm.shards import assign_shards
 from zipmart.llm.similar_vectors import similar_vectors
 from zipmart.llm.storage import Scratch
@@ -124,3 +125,20 @@ def likeness_to_good_documents(spark: SparkSession, source_dir: str) -> DataFram
     good = read(spark, source_dir, "labels").where("quality = 1").select("doc_id")
     with Scratch(spark) as scratch:
         return target_likeness(documents, documents, scratch, members=good)
+
+
+def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials of every document by kind, and where they stand."""
+    documents = read(spark, source_dir, "documents")
+    with Scratch(spark) as scratch:
+        formats = learn_formats(scratch.store(labelled_words(documents), "labelled-words"))
+    found = find_secrets(documents, formats)
+    known = F.filter("spans", lambda s: s["kind"] != BY_FORMAT)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
