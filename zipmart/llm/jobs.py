@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmart.llm.contamination import contaminated_documents
+from zipmart.llm.filter_audit import audit_filters
 from zipmart.llm.near_duplicates import near_duplicates
 from zipmart.llm.page_text import extract_pages
 from zipmart.llm.pieces import decode_documents, encode_documents
@@ -142,3 +143,8 @@ def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return audit_filters(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
