@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-from importlib.resources import files
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -12,12 +11,10 @@ from zipmart.llm import jobs
 from zipmart.llm.filter_audit import audit_filters, failed_filters
 from zipmart.llm.text_tries import PREFIX_BYTES, TextTrie, range_of
 
-AUDIT_SQL = files("zipmart.llm").joinpath("filter_audit.sql").read_text()
-
 
 def test_audit_matches_a_count_over_all_orders(spark):
     folder = os.path.join(data_root(), "odd")
-    assert assert_same_rows(jobs.filter_interactions(spark, folder), folder, AUDIT_SQL) > 0
+    assert assert_same_rows(jobs.filter_interactions(spark, folder), folder, jobs.FILTER_INTERACTIONS) > 0
 
 
 def test_trie_holds_the_smallest_id_of_each_text():

@@ -7,6 +7,7 @@ package with its production settings, and reports the outcome per row.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ GOOD_SCORE = 0.7
 #: A document is contaminated if at least one word in so many is part of a benchmark passage.
 CLEAN_WORDS = 20
 
+#: The same as :func:`filter_interactions` in DuckDB SQL.
+FILTER_INTERACTIONS = files("zipmart.llm").joinpath("filter_audit.sql").read_text()
+
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
