@@ -319,7 +319,7 @@ def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the warehouse, then check the declared keys of the four loaded tables."""
     run_etl(spark, source_dir)
-    return profiles.check_star_keys(warehouse.star_from_catalog(spark, WAREHOUSE_DATABASE).as_dict())
+    return profiles.check_star_keys(warehouse.current_star(spark, WAREHOUSE_DATABASE).as_dict())
 
 
 def stage_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +372,7 @@ def utility_install_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def query_warehouse(spark: SparkSession, source_dir: str, question: str = warehouse_sql.UTILITY_POTENTIAL) -> DataFrame:
     """Load the warehouse and answer a SQL question on ``solar_metrics``, ``zipcodes``, ``utility`` and ``installer``."""
     run_etl(spark, source_dir)
-    return warehouse_sql.answer(spark, question, WAREHOUSE_DATABASE)
+    return warehouse_sql.answer(spark, question, warehouse.current_star(spark, WAREHOUSE_DATABASE))
 
 
 def scan_table_query(spark: SparkSession, source_dir: str) -> DataFrame:

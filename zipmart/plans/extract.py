@@ -79,7 +79,26 @@ def survey_aggregates(valid_installs: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         *[f(c).alias(f"{c}_{n}") for c in ("battery", "feedin") for f, n in ((F.sum, "sum"), (F.count, "n"))],
     )
-    # The most rows win, then the smallest value in code-point order.
+    return _with_modes(counted)
+
+
+def aggregates_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`survey_aggregates` from counts per ZIP, installer and manufacturer in active ZIPs."""
+    measures = ["rows", "battery_sum", "battery_n", "feedin_sum", "feedin_n"]
+
+    def copy(grouping: str, key: str, value: str, taken: list[str]) -> Column:
+        values = [(F.col(c) if c in taken else F.lit(None).cast(counts.schema[c].dataType)).alias(c) for c in measures]
+        return F.struct(F.lit(grouping).alias("grouping"), F.col(key).alias("key"), F.col(value).alias("value"), *values)
+
+    by_zip = copy(SURVEY_BY_ZIP, "zip_code", "installer_name", measures)
+    by_installer = copy(SURVEY_BY_INSTALLER, "installer_name", "module_manufacturer_1", ["rows"])
+    copies = counts.select(F.explode(F.array(by_zip, by_installer)).alias("_row")).select("_row.*")
+    summed = copies.where(F.col("key").isNotNull()).groupBy("grouping", "key", "value")
+    return _with_modes(summed.agg(*[F.sum(c).alias(c) for c in measures]))
+
+
+def _with_modes(counted: DataFrame) -> DataFrame:
+    """Means and most frequent values per key: the most rows win, then the smallest value in code-point order."""
     best = F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("rows"), F.col("value"))))["value"]
     return counted.groupBy("grouping", "key").agg(
         ratio(F.sum("battery_sum"), F.sum("battery_n")).alias("battery_system_fraction"),

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from zipmart.operators.indexing import dense_index
-from zipmart.operators.keys import valid_zip_keys
+from zipmart.operators.keys import keep_valid, valid_zip_keys
 from zipmart.plans import extract
 from zipmart.plans.fact import build_fact
 from zipmart.schemas import FACT_COLUMNS
@@ -51,7 +51,9 @@ class Star:
         }
 
 
-def build_per_zip(sources: Sources, cached: list[DataFrame] | None = None, with_ids: bool = True) -> PerZip:
+def build_per_zip(
+    sources: Sources, cached: list[DataFrame] | None = None, with_ids: bool = True, counts: DataFrame | None = None
+) -> PerZip:
     """Validate keys and reduce every source to one row per active ZIP.
 
     The survey, the one source that grows with the data, is read once: a
@@ -59,11 +61,15 @@ def build_per_zip(sources: Sources, cached: list[DataFrame] | None = None, with_
     installer, and that small result is cached because the installer
     dimension and the install metrics both read it.  Without ``with_ids`` an
     installer's name is its ID: numbering sorts and stores the dimension at
-    once, which jobs that report no ID can do without.
+    once, which jobs that report no ID can do without.  With ``counts``, those
+    that :mod:`zipmart.plans.survey_counts` keeps, the survey isn't read at all.
     """
     valid = valid_zip_keys(sources.zip_directory)
-    survey = extract.clean_installs(sources.installs, valid, replace_sentinels=False)
-    aggregates = extract.survey_aggregates(survey).persist(StorageLevel.MEMORY_AND_DISK)
+    if counts is None:
+        aggregates = extract.survey_aggregates(extract.clean_installs(sources.installs, valid, replace_sentinels=False))
+    else:
+        aggregates = extract.aggregates_of_counts(keep_valid(counts, "zip_code", valid))
+    aggregates = aggregates.persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
         cached.append(aggregates)
     installer = extract.build_installer_dim(aggregates) if with_ids else extract.installers_by_name(aggregates)

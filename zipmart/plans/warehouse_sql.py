@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zipmart.plans.star import Star
+
 _CITY_FACTS = """
   SELECT f.*, z.city_name, z.state_name
   FROM {db}.solar_metrics f JOIN {db}.zipcodes z ON f.zip_code = z.zip_code
@@ -89,13 +91,11 @@ FROM solar_metrics f JOIN utility u ON f.zip_code = u.zip_code
 GROUP BY u.utility_name
 """
 
-STAR_TABLES = ("solar_metrics", "zipcodes", "utility", "installer")
-
 
-def answer(spark: SparkSession, question: str, database: str) -> DataFrame:
-    """The whole result of any SQL query on the star tables of ``database``, under their own names."""
-    for name in STAR_TABLES:
-        spark.table(f"`{database}`.{name}").createOrReplaceTempView(name)
+def answer(spark: SparkSession, question: str, star: Star) -> DataFrame:
+    """The whole result of any SQL query on the tables of ``star``, under their own names."""
+    for name, df in star.as_dict().items():
+        df.createOrReplaceTempView(name)
     return spark.sql(question)
 
 

@@ -28,8 +28,18 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def database_root(spark: SparkSession, database: str) -> str:
+    """The folder of a database."""
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
+def as_declared(table: str, df: DataFrame) -> DataFrame:
+    """A star table with its declared columns and types; other tables stay as they are."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR.get(table, df.schema).fields])
+
+
 def drop_tables(spark: SparkSession, database: str) -> None:
-    """Drop the four star tables if present (a full refresh starts here)."""
+    """Drop the four star tables if present."""
     for table in STAR_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, table)}")
 
@@ -119,10 +129,8 @@ def replace_tables(tables: dict[str, DataFrame], database: str) -> None:
     spark = next(iter(tables.values())).sparkSession
     written = {}
     for table, df in tables.items():
-        fields = STAR.get(table, df.schema).fields
         written[table] = f"{table}_{uuid.uuid4().hex[:12]}"
-        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
-        rows.write.format("parquet").saveAsTable(_qualified(database, written[table]))
+        as_declared(table, df).write.format("parquet").saveAsTable(_qualified(database, written[table]))
     for table, temporary in written.items():
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, table)}")
         spark.sql(f"ALTER TABLE {_qualified(database, temporary)} RENAME TO {_qualified(database, table)}")
