@@ -301,7 +301,7 @@ def test_merge_by_key_rewrites_only_changed_keys(spark, scratch_dir):
     fresh = spark.createDataFrame(
         [("00001", 1.0), ("00002", 2.0), ("00003", 3.0), ("00004", 4.0)], "zip_code string, v double"
     )
-    changed = sorted(r.zip_code for r in refresh.merge_by_key(spark, path, fresh, "zip_code", buckets=8).collect())
+    changed = sorted(r.zip_code for r in refresh.merge_by_key(spark, path, fresh, "zip_code").collect())
     assert changed == ["00002", "00003", "00004"]
     merged = sorted(map(tuple, refresh.read_keyed_table(spark, path).collect()), key=repr)
     assert merged == sorted(map(tuple, fresh.collect()), key=repr)

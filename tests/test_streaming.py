@@ -15,7 +15,7 @@ from zipmart.schemas import INSTALLS, ZIP_DIRECTORY
 from zipmart.sinks.csv import write_csv
 from zipmart.sources.csv import LATIN_1
 from zipmart.streaming.ingest import start_ingest
-from zipmart.streaming.install_metrics import start_install_metrics_stream
+from zipmart.streaming.install_metrics import read_install_metrics, start_install_metrics_stream
 
 
 def _directory(spark):
@@ -69,11 +69,11 @@ def test_stream_with_restart_equals_batch_metrics(spark, scratch_dir):
     start_install_metrics_stream(
         spark, inbox, directory, checkpoint, output, files_per_batch=1, table_name="streamed_install_metrics"
     ).awaitTermination()
-    got = sorted(normalise(spark.read.parquet(output).collect()))
+    got = sorted(normalise(read_install_metrics(spark, output).collect()))
     assert sorted(normalise(spark.table("streamed_install_metrics").collect())) == got
     want = sorted(normalise(_batch_metrics(spark, survey, directory).collect()))
     assert got == want
-    by_zip = {r.zip_code: r for r in spark.read.parquet(output).collect()}
+    by_zip = {r.zip_code: r for r in read_install_metrics(spark, output).collect()}
     assert set(by_zip) == {"00501", "94110"}
     assert by_zip["00501"].installer_name == "-9999"
     assert by_zip["00501"].battery_system_fraction == 0.25
@@ -116,7 +116,7 @@ def test_stream_stopped_mid_way_resumes_without_loss_or_double_count(spark, scra
     running.stop()
     assert any(p.get("batchId", -1) >= 0 for p in running.recentProgress)
     start_install_metrics_stream(spark, inbox, directory, checkpoint, output, files_per_batch=1).awaitTermination()
-    got = sorted(normalise(spark.read.parquet(output).collect()))
+    got = sorted(normalise(read_install_metrics(spark, output).collect()))
     assert got == sorted(normalise(_batch_metrics(spark, survey, directory).collect()))
 
 

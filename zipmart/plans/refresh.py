@@ -6,10 +6,15 @@ both directions, nulls equal), then rewrites only the buckets holding such
 keys with dynamic partition overwrite; every other bucket's files are left
 untouched.  The rewritten buckets are materialised first, so the write never
 reads the files it replaces.
+
+Tables built from the installation survey are merged from counts that are kept
+per survey file, so a merge reads only the files that are new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -17,7 +22,10 @@ from pyspark.sql.types import DoubleType
 from zipmart.operators.indexing import dense_index
 from zipmart.functions import ratio
 from zipmart.plans.extract import with_installer_ids
+from zipmart.plans.survey_counts import take_in_new_files
 from zipmart.session import checkpoint_root
+from zipmart.sinks import loads
+from zipmart.sources.files import exists
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -34,9 +42,13 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def create_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``df`` at ``path`` partitioned by the hash bucket of ``key`` (replacing what was there)."""
+    """Store ``df`` at ``path`` partitioned by the hash bucket of ``key`` (replacing what was there).
+
+    One placeholder keeps the columns of a table without rows.
+    """
     stored = with_bucket(df, key, buckets).withColumn(PLACEHOLDER, F.lit(False))
-    stored.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    first = df.sparkSession.range(1).select(F.lit(f"0-of-{buckets}").alias(BUCKET), F.lit(True).alias(PLACEHOLDER))
+    stored.unionByName(first, allowMissingColumns=True).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -87,6 +99,35 @@ def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str) ->
     return changed
 
 
+def merge_new_surveys(
+    spark: SparkSession, survey_dir: str, root: str, build: Callable[[DataFrame], DataFrame], key: str = "zip_code"
+) -> DataFrame | None:
+    """Merge the survey files in ``survey_dir`` that are new into the keyed table at ``<root>/merged``.
+
+    ``build`` makes the table's rows from survey counts per ZIP, installer and
+    manufacturer; those of earlier files are stored below ``root`` and their files
+    aren't read again.  Returns the changed keys, or ``None`` if no file is new.  A
+    merge that stops half-way leaves its files new, so the next one repeats it.
+    """
+    load = loads.new_load()
+    before, new = take_in_new_files(spark, survey_dir, root, load)
+    if new is None:
+        return None
+    fresh = build(new if before is None else before.unionByName(new))
+    path = merged_path(root)
+    if exists(spark, path):
+        changed = merge_by_key(spark, path, fresh, key)
+    else:
+        create_keyed_table(fresh, path, key)
+        changed = read_keyed_table(spark, path).select(key).distinct()
+    loads.publish(spark, root, load)
+    return changed
+
+
+def merged_path(root: str) -> str:
+    return f"{root}/merged"
+
+
 def install_metrics_from_counts(zip_installer: DataFrame) -> DataFrame:
     """Per-ZIP install metrics from partial counts and sums per (ZIP, installer).
 

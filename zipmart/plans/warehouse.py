@@ -165,7 +165,8 @@ def _load(
         for name, df in (tables | {REPORTS: reports} | more(per_zip)).items():
             loads.write_table(df, root, name, load)
         loads.publish(spark, root, load)
-        loads.create_views(spark, database, root, {name: schema.fieldNames() for name, schema in STAR.items()})
+        for name, schema in STAR.items():
+            loads.create_view(spark, f"`{database}`.`{name}`", root, name, schema.fieldNames())
     finally:
         for df in (per_zip.zipcodes, per_zip.install_metrics, per_zip.utility_metrics,
                    per_zip.census_metrics, per_zip.roof_metrics, *cached):

@@ -1,9 +1,9 @@
 """Tables that change together, in a single step.
 
 A load writes each of its tables into a folder of its own below ``root``:
-``<root>/<table>/load=<name>``.  Only then does it append one row to
+``<root>/<table>/load=<name>``.  Only then does it add one small file to
 ``<root>/published``, which makes it the current load.  A load that stops
-before that row leaves the tables of the load before, all together; what it
+before that leaves the tables of the load before, all together; what it
 wrote is never read.  Queries that already run keep reading the files they
 started with, which stay in place.
 """
@@ -46,13 +46,20 @@ def current_load(spark: SparkSession, root: str) -> tuple[int, str | None]:
 
 
 def publish(spark: SparkSession, root: str, load: str) -> int:
-    """Make ``load`` the current one and return its number.  The row is one file, which Spark commits by one rename."""
+    """Make ``load`` the current one and return its number.  Its single file appears by one rename."""
     number = current_load(spark, root)[0] + 1
-    row = spark.range(0, 1, 1, 1).select(F.lit(number).cast("long").alias("number"), F.lit(load).alias("load"))
-    row.write.mode("append").parquet(f"{root}/{PUBLISHED}")
+    row = spark.range(0, 1, 1, 1).select(F.lit(number).cast("long").alias("number"))
+    row.write.parquet(f"{root}/{PUBLISHED}/load={load}")
     return number
 
 
+def remove_load(spark: SparkSession, root: str, load: str, tables: list[str]) -> None:
+    """Delete a load that the caller made in this run and has since replaced."""
+    for table in (PUBLISHED, *tables):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}/load={load}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table as the current load left it; later loads don't change the result."""
     return spark.read.parquet(f"{root}/{table}/load={current_load(spark, root)[1]}")
@@ -65,11 +72,8 @@ def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None
     return spark.read.parquet(f"{root}/{table}").join(published_loads(spark, root), "load")
 
 
-def create_views(spark: SparkSession, database: str, root: str, tables: dict[str, list[str]]) -> None:
-    """Catalog views of ``tables`` (name and columns) that always show the current load."""
+def create_view(spark: SparkSession, view: str, root: str, table: str, columns: list[str]) -> None:
+    """A catalog view of ``table`` that always shows the current load; ``view`` is its name as SQL writes it."""
+    listed = ", ".join(f"`{c}`" for c in columns)
     current = f"SELECT max(struct(number, load)).load FROM parquet.`{root}/{PUBLISHED}`"
-    for table, columns in tables.items():
-        listed = ", ".join(f"`{c}`" for c in columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {listed} FROM parquet.`{root}/{table}` WHERE load = ({current})"
-        )
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM parquet.`{root}/{table}` WHERE load = ({current})")

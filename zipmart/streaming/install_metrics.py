@@ -4,7 +4,8 @@ The stream is filtered to active ZIPs (a stream-static semi join against the
 ZIP directory) and aggregated by (ZIP, installer) in Spark's state store;
 the aggregate's counts and sums are everything the metrics need, so each
 micro-batch re-derives the per-ZIP metrics, with installer IDs over all names
-seen so far, and overwrites the result table.  Progress and state live in the
+seen so far, and publishes them in one step (see :mod:`zipmart.sinks.loads`), so
+readers always find a whole result.  Progress and state live in the
 checkpoint location: a restart resumes after the last committed batch, and a
 batch replayed after a stop recomputes the same complete result, so no row is
 counted twice or lost.
@@ -21,8 +22,13 @@ from zipmart.operators.keys import valid_zip_keys
 from zipmart.plans.extract import clean_installs
 from zipmart.plans.refresh import install_metrics_from_counts
 from zipmart.schemas import INSTALLS
+from zipmart.sinks import loads
 from zipmart.streaming.ingest import ANY_AGE
 
+TABLE = "install_metrics"
+#: Results that a running stream keeps for queries that still read them.
+KEPT_RESULTS = 10
+
 
 def zip_installer_counts(survey: DataFrame) -> DataFrame:
     """Rows, battery and feed-in sums (-9999 as 0) and their non-null counts per (ZIP, installer)."""
@@ -51,9 +57,11 @@ def start_install_metrics_stream(
     With ``available_now`` the query processes everything present and stops;
     otherwise it runs a micro-batch every ``trigger_interval``.  ``files_per_batch``
     bounds each micro-batch.
-    With ``table_name`` the result is also a catalog table over ``output_path``,
-    refreshed after every batch.
+    The result is read with :func:`read_install_metrics`, or as the catalog view
+    ``table_name``.  The stream deletes its own results once ten newer ones exist.
     """
+    written: list[str] = []
+
     reader = spark.readStream.schema(INSTALLS).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,12 +70,21 @@ def start_install_metrics_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # read for the names and for the metrics
-        install_metrics_from_counts(batch).write.mode("overwrite").parquet(output_path)
+        metrics, load = install_metrics_from_counts(batch), loads.new_load()
+        loads.write_table(metrics, output_path, TABLE, load)
+        loads.publish(spark, output_path, load)
         batch.unpersist()
-        if table_name:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{output_path}'")
-            spark.catalog.refreshTable(table_name)
+        if table_name and not written:
+            loads.create_view(spark, table_name, output_path, TABLE, metrics.columns)
+        written.append(load)
+        if len(written) > KEPT_RESULTS:
+            loads.remove_load(spark, output_path, written.pop(0), [TABLE])
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
+
+
+def read_install_metrics(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest whole result of the stream that writes to ``output_path``."""
+    return loads.read_current(spark, output_path, TABLE)
