@@ -151,6 +151,7 @@ def _sheet_xml(rows):
     body = "".join(
         f'<row r="{i}">' + "".join(cell(f"{chr(65 + j)}{i}", v) for j, v in enumerate(r)) + "</row>"
         for i, r in enumerate(rows, start=1)
+        if any(v is not None for v in r)  # files may leave out blank rows
     )
     return (
         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
@@ -197,11 +198,9 @@ def test_workbooks_are_read_by_header_path(spark, scratch_dir):
 
 
 def test_declared_schema_csv_keeps_leading_zeros(spark, scratch_dir):
-    from zipmart.sources.csv import read_csv
-
     schema = T.StructType([T.StructField("zip", T.StringType()), T.StructField("n", T.LongType())])
     _write_text(f"{scratch_dir}/zips/a.csv", 'zip,n\n00501,1\n"",\n,3\n', "utf-8")
-    rows = sorted(read_csv(spark, f"{scratch_dir}/zips", schema).collect(), key=lambda r: (r.n is None, r.n))
+    rows = sorted(read_csv_by_header(spark, f"{scratch_dir}/zips", schema, "UTF-8").collect(), key=lambda r: (r.n is None, r.n))
     assert [tuple(r) for r in rows] == [("00501", 1), (None, 3), ("", None)]
 
 
@@ -244,3 +243,52 @@ def test_workbook_with_shared_strings_and_skipped_cells(spark, scratch_dir):
     )
     rows = sorted(tuple(r) for r in scan_workbooks(spark, f"{scratch_dir}/shared", schema, headers).collect())
     assert rows == [(10, "Gamma Co-op", "1234"), (11, None, ".")]
+
+
+def test_workbook_rows_are_read_as_a_stream():
+    """Memory stays flat over many rows; a blank header row that the file leaves out shifts nothing."""
+    import tracemalloc
+
+    from zipmart.sources.workbooks import BATCH_ROWS, decode_workbook
+
+    header = [["Utility Characteristics", None], [None, None], ["Utility Name", "Utility Number"]]
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("number", T.LongType())])
+    headers = {("Utility Characteristics", "", "Utility Name"): "name", ("Utility Characteristics", "", "Utility Number"): "number"}
+
+    def peak(rows: int) -> int:
+        content = _workbook([*header, *[[f"Made-up utility {i}", i] for i in range(rows)]])
+        tracemalloc.start()
+        sizes = [len(frame) for frame in decode_workbook(content, schema, headers)]
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert sum(sizes) == rows and max(sizes) <= BATCH_ROWS
+        return used
+
+    assert peak(6 * BATCH_ROWS) < 1.5 * peak(2 * BATCH_ROWS)
+
+
+def test_damaged_lines_are_kept_aside(spark, scratch_dir):
+    """Made-up survey lines: wrong types, missing and surplus fields, among quotes, accents and empty fields."""
+    from zipmart.sources.csv import load_csv_with_rejects
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("kw", T.DoubleType())])
+    good = [(1, 'Käthe "K", Solar', 1.5), (2, None, None), (3, "", 2.0), (None, " x ", 0.0)]
+    os.makedirs(f"{scratch_dir}/in")
+    _write_text(f"{scratch_dir}/in/a.csv", 'id,name,kw\n1,"Käthe ""K"", Solar",1.5\n2,,\n4,y,n/a\n5,y\n6,y,1,2\n', LATIN_1)
+    _write_text(f"{scratch_dir}/in/b.csv", 'kw,other,id,name\n2.0,?,3,""\n0,?,, x \nbad,?,worse,"é, ""q"""\n', LATIN_1)
+    given = spark, f"{scratch_dir}/in", schema, f"{scratch_dir}/table", f"{scratch_dir}/rejects", ["id"]
+    with pytest.raises(ValueError, match="damaged line"):
+        load_csv_with_rejects(*given, strict=True)
+    assert not os.path.exists(f"{scratch_dir}/table")
+    loaded, rejected = load_csv_with_rejects(*given)
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(good, key=repr)
+    assert sorted(map(tuple, rejected.collect()), key=repr) == sorted(
+        [
+            (4, "bad value", "kw", "n/a", "4,y,n/a"),
+            (5, "field count", None, None, "5,y"),
+            (6, "field count", None, None, "6,y,1,2"),
+            (None, "bad value", "kw", "bad", 'bad,?,worse,"é, ""q"""'),
+        ],
+        key=repr,
+    )
+    assert loaded.select("id").where("id > 3").isEmpty()

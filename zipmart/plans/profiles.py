@@ -121,10 +121,9 @@ def orphan_zips_by_source(sources: Sources, valid: DataFrame) -> DataFrame:
             "roof_potential": (sources.roof_potential, "region_name"),
         }
     )
-    flagged = flag_valid(keys, "key", valid, "_valid")
-    # Two levels instead of two distinct counts: rows per (source, key) are
-    # combined map-side first, so the survey is never expanded per count.
-    per_key = flagged.groupBy("source", "key", "_valid").agg(F.count("*").alias("_rows"))
+    # Rows are counted per key before anything else, so the survey is neither
+    # joined with the directory nor expanded per distinct count.
+    per_key = flag_valid(keys.groupBy("source", "key").agg(F.count("*").alias("_rows")), "key", valid, "_valid")
     orphans = per_key.groupBy("source").agg(
         F.count("key").alias("distinct_keys"),
         F.count_if(F.col("key").isNotNull() & ~F.col("_valid")).alias("orphan_keys"),

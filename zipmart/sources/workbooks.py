@@ -5,10 +5,10 @@ a group (``Utility Characteristics``, ``RESIDENTIAL``), a sub-group (blank
 for the characteristics; ``Revenues``, ``Sales``, ``Customers``) and a
 column name.  Columns are addressed by that header path, not by position.
 
-Spark lists the files and ships each one's bytes to a task; the task unzips
-it and walks the sheet XML with the standard library, so workbooks decode
-in parallel and the driver never touches their content.  A single workbook
-cannot be split, so parallelism is across files.
+The driver deals out paths alone.  Each task reads its workbooks' compressed
+bytes itself, unzips the sheet as a stream and passes rows on in batches, so
+its memory grows with a workbook's compressed size and distinct texts but not
+with its rows.  A single workbook cannot be split; parallelism is across files.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipmart.schemas import UTILITY_SALES
@@ -43,6 +44,10 @@ UTILITY_SALES_HEADERS: dict[tuple[str, str, str], str] = {
 }
 
 HEADER_ROWS = 3
+#: Data rows that a task passes on at a time.
+BATCH_ROWS = 5000
+#: Scans that the files are dealt to; with more files, Spark splits each scan by size.
+MOST_SCANS = 64
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -99,20 +104,32 @@ def _cell_value(cell, strings: list[str]):
     return int(number) if number.is_integer() else number
 
 
-def sheet_rows(content: bytes) -> list[dict[int, object]]:
-    """The first sheet's rows in order, each a map of column index to value (empty cells absent)."""
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
+    """The first sheet's rows as they stand in the file: number from 1, and values by column index (empty cells absent).
+
+    The sheet is unzipped and parsed piece by piece; a row is forgotten once it was passed on.
+    """
+    row_tag, cell_tag = (f"{{{_NS['m']}}}{name}" for name in ("row", "c"))
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
-        sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
-        for cell in row.findall("m:c", _NS):
-            value = _cell_value(cell, strings)
-            if value is not None:
-                cells[_column_index(cell.get("r"))] = value
-        rows.append((int(row.get("r")), cells))
-    return [cells for _, cells in sorted(rows, key=lambda r: r[0])]
+        with book.open(_first_sheet_path(book)) as sheet:
+            number, parents = 0, []
+            for event, element in ElementTree.iterparse(sheet, events=("start", "end")):
+                if event == "start":
+                    parents.append(element)
+                    continue
+                parents.pop()
+                if element.tag != row_tag:
+                    continue
+                # Rows and cells without a reference follow the one before.
+                number, column, cells = int(element.get("r") or number + 1), -1, {}
+                for cell in element.iterfind(cell_tag):
+                    reference, value = cell.get("r"), _cell_value(cell, strings)
+                    column = _column_index(reference) if reference else column + 1
+                    if value is not None:
+                        cells[column] = value
+                yield number, cells
+                parents[-1].remove(element)
 
 
 def _label(value) -> str:
@@ -157,25 +174,39 @@ def _as_long(value) -> int | None:
     return int(number)
 
 
+def _positions(header: list[dict[int, object]], headers: dict[tuple[str, str, str], str]) -> dict[str, int]:
+    paths = header_paths(header)
+    for path in headers:
+        if path not in paths:
+            raise ValueError(f"workbook lacks the column {' / '.join(path)}")
+    return {column: paths[path] for path, column in headers.items()}
+
+
 def decode_workbook(
     content: bytes, schema: T.StructType, headers: dict[tuple[str, str, str], str]
-) -> pd.DataFrame:
-    """The data rows of one workbook as a pandas frame with ``schema``'s columns."""
+) -> Iterator[pd.DataFrame]:
+    """The data rows of one workbook in pandas frames of bounded size with ``schema``'s columns.
+
+    The first three sheet rows are the header; one that is blank may be missing from the file.
+    """
     rows = sheet_rows(content)
-    if len(rows) < HEADER_ROWS:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
-    paths = header_paths(rows[:HEADER_ROWS])
-    positions = {}
-    for path, column in headers.items():
-        if path not in paths:
-            raise ValueError(f"workbook lacks the column {' / '.join(path)}")
-        positions[column] = paths[path]
-    out = {}
-    for field in schema.fields:
-        col = positions[field.name]
-        convert = _as_long if isinstance(field.dataType, T.LongType) else _as_text
-        out[field.name] = pd.Series([convert(r.get(col)) for r in rows[HEADER_ROWS:]], dtype=object)
-    return pd.DataFrame(out)
+    header: list[dict[int, object]] = [{} for _ in range(HEADER_ROWS)]
+    first = []
+    for number, cells in rows:
+        if number > HEADER_ROWS:
+            first = [cells]
+            break
+        header[number - 1] = cells
+    if not any(header) and not first:
+        return
+    positions = _positions(header, headers)
+    rows = chain(first, (cells for _, cells in rows))
+    while batch := list(islice(rows, BATCH_ROWS)):
+        out = {}
+        for field in schema.fields:
+            column, convert = positions[field.name], _as_long if isinstance(field.dataType, T.LongType) else _as_text
+            out[field.name] = pd.Series([convert(cells.get(column)) for cells in batch], dtype=object)
+        yield pd.DataFrame(out)
 
 
 def scan_workbooks(
@@ -187,13 +218,16 @@ def scan_workbooks(
 ) -> DataFrame:
     """All data rows of every workbook in ``folder``, with flat column names from ``headers``."""
     headers = headers or UTILITY_SALES_HEADERS
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    # Spread whole files over tasks; an explicit count keeps adaptive execution from merging them.
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    paths = [r.path for r in listed.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    count = min(len(paths), MOST_SCANS)
+    scans = [spark.read.format("binaryFile").load(paths[i::count]).select("content") for i in range(count)]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                yield decode_workbook(bytes(content), schema, headers)
+                yield from decode_workbook(bytes(content), schema, headers)
 
-    return spread.mapInPandas(decode, schema).select(*[F.col(f.name) for f in schema.fields])
+    return reduce(DataFrame.union, scans).mapInPandas(decode, schema)
