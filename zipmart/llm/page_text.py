@@ -3,13 +3,15 @@
 A page is cut into blocks of text at its block-level tags.  The first pass
 decides the clear ones from their length, the share of stop words and the
 share of linked text, and from regions that are marked as navigation, adverts,
-comments and the like.  In the second, undecided blocks take the label of
+comments and the like.  Such a region never holds the page's heading: if it does,
+its class name says something else.  In the second, undecided blocks take the label of
 their nearest decided neighbours; standing in an article element speaks for them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -37,6 +39,8 @@ _MARKS = frozenset(
     "pagination popup promo promotion promoted related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Parts of names that say what a region has or belongs to, not what it is.
+_NOT_ITSELF = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_][a-z]+|[a-z]+[-_](?:open|closed|enabled|disabled)(?![a-z])")
 _ASIDE = frozenset("aside button dialog dir fieldset footer form menu nav select".split())
 _ARTICLE = frozenset(["article", "main"])
 #: Elements whose text is left out without cutting the block around them.
@@ -63,48 +67,61 @@ LONG_CHARS, STOP_SHARE, LINK_SHARE = 70, 0.2, 0.5
 
 @dataclass
 class Block:
-    """A run of text between block-level tags; ``good`` is None while undecided."""
+    """A run of text between block-level tags; ``good`` is None while undecided.
+
+    ``aside`` tells that a tag sets it apart from the article; ``region`` is the
+    number of the innermost open element whose name does, or 0.  ``marked`` sums up
+    all elements around the block.
+    """
 
     article: bool
-    marked: bool
+    aside: bool
+    region: int
+    marked: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
     good: bool | None = None
 
 
-def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _ASIDE or (tag == "header" and not in_article):
-        return True
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the tag itself, or being hidden, sets an element apart."""
+    return tag in _ASIDE or (tag == "header" and not in_article) or bool(attributes and _HIDDEN.search(attributes))
+
+
+def _is_named_aside(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "head", "body"):
         return False
     names = " ".join(value for _, value in _NAMED.findall(attributes)).lower()
-    return not _MARKS.isdisjoint(re.split(r"[^a-z]+", names)) or bool(_HIDDEN.search(attributes))
+    return not _MARKS.isdisjoint(re.split(r"[^a-z]+", _NOT_ITSELF.sub(" ", names)))
 
 
-def _ends_skipped(skipped: list[str], tag: str, is_end: bool, parents: set[str]) -> bool:
+def _ends_skipped(skipped: list[str], tag: str, is_end: bool, parents: Counter[str]) -> bool:
     """Whether a tag ends a skipped element that lacks its own end tag."""
     if tag in ("head", "body"):
         return True
     if is_end:
-        return tag not in skipped and tag not in _VOID and (skipped[-1] in _DRAWN or tag in parents)
+        return tag not in skipped and tag not in _VOID and (skipped[-1] in _DRAWN or parents[tag] > 0)
     return tag in _BLOCK and _DRAWN.issuperset(skipped[:1]) and "foreignobject" not in skipped and "annotation-xml" not in skipped
 
 
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks that hold text, in page order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is in an article and in a marked region
+    open_tags: list[tuple[str, tuple]] = []  # tag, and the state in it: in an article, aside, region
+    opened: Counter[str] = Counter()
     skipped: list[str] = []  # an element whose text is left out, and those open in it
-    article, marked, links, at = False, False, 0, 0
-    block = Block(False, False)
+    state, links, at = (False, False, 0), 0, 0
+    outer = [0]  # the region around each region
+    block = Block(*state)
+    holds: dict[str, int] = {}  # region of the first heading, main element and article
 
     def finish() -> None:
         nonlocal block
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             blocks.append(block)
-        block = Block(article, marked)
+        block = Block(*state)
 
     def add(text: str) -> None:
         if text and not skipped:
@@ -118,7 +135,7 @@ def split_blocks(html: str) -> list[Block]:
         tag = (token[3] or "").lower()
         if not tag:
             continue
-        if skipped and _ends_skipped(skipped, tag, bool(token[2]), {name for name, *_ in open_tags}):
+        if skipped and _ends_skipped(skipped, tag, bool(token[2]), opened):
             skipped.clear()
         if skipped or (tag in _SKIPPED and not token[2]):
             if token[2]:
@@ -134,23 +151,42 @@ def split_blocks(html: str) -> list[Block]:
         if tag in _VOID and tag != "hr":
             continue
         if token[2]:
-            if any(name == tag for name, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
-                article, marked = open_tags[-1][1:] if open_tags else (False, False)
-        elif tag in _BLOCK or _is_marked(tag, token[4], article):
-            if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
-                open_tags.pop()
-                article, marked = open_tags[-1][1:] if open_tags else (False, False)
-            article = article or tag in _ARTICLE
-            marked = marked or _is_marked(tag, token[4], article)
-            if tag != "hr":
-                open_tags.append((tag, article, marked))
-        if tag in _BLOCK or block.marked != marked:
+            while opened[tag]:
+                last = open_tags.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
+            state = open_tags[-1][1] if open_tags else (False, False, 0)
+        else:
+            is_named = _is_named_aside(tag, token[4])
+            if tag in _BLOCK or is_named or _is_aside(tag, token[4], state[0]):
+                if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
+                    opened[open_tags.pop()[0]] -= 1
+                    state = open_tags[-1][1] if open_tags else (False, False, 0)
+                article, aside, region = state
+                article = article or tag in _ARTICLE
+                if is_named:
+                    outer.append(region)
+                    region = len(outer) - 1
+                state = article, aside or _is_aside(tag, token[4], article), region
+                if tag in ("h1", "main") or (tag == "article" and not is_named):
+                    holds.setdefault(tag, region)
+                if tag != "hr":
+                    open_tags.append((tag, state))
+                    opened[tag] += 1
+        if tag in _BLOCK or (block.aside, block.region) != state[1:]:
             links = 0 if tag in _BLOCK else links
             finish()
     add(html[at:])
     finish()
+    # Without a heading or main element, the first article shows where the text is.
+    main = {0}
+    for region in [holds[tag] for tag in ("h1", "main") if tag in holds] or [holds.get("article", 0)]:
+        while region not in main:
+            main.add(region)
+            region = outer[region]
+    for b in blocks:
+        b.marked = b.aside or b.region not in main
     return blocks
 
 
@@ -189,6 +225,10 @@ def main_text(html: str | None) -> str:
     """The page's main blocks, white space in them collapsed, joined by an empty line."""
     blocks = split_blocks(html or "")
     label_blocks(blocks)
+    if not any(b.good for b in blocks):  # the names may have misled
+        for b in blocks:
+            b.marked, b.good = b.aside, None
+        label_blocks(blocks)
     return "\n\n".join(b.text for b in blocks if b.good)
 
 
