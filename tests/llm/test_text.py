@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -132,6 +133,28 @@ def test_main_text_outside_of_articles_and_links_inside():
     assert main_text("<div>Start</div><main><p>Only a few words</main>") == "Only a few words"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content has-sidebar">', '<div class="layout no-sidebar">', '<div class="post comments-open">', '<div class="post category-social">',
+        '<main class="page-with-nav">', '<main class="widget">', '<div class="social"><h1>Title</h1>',
+    ],
+)
+def test_layout_names_take_no_text_from_the_article(opening):
+    """An invented page: names of its layout around the text, and a real sidebar and comments behind it."""
+    body = "It was the best of the days that we had in the town, and all of us went to see the river and the old bridge."
+    others = f"<div class=sidebar><p>{body} Aside.</p></div><div id=comments><article class=comment><p>{body} Nice.</p></article></div>"
+    text = main_text(f"<nav>Start</nav>{opening}<p>{body}</p></{opening[1:].split(' ')[0]}>{others}")
+    assert text.removeprefix("Title\n\n") == body
+
+
+@pytest.mark.parametrize("tags", ["<div>" * 20000 + "</b>" * 20000, "<div class=ad>" * 20000, "<div><svg>" * 20000 + "</b>" * 20000])
+def test_unclosed_tags_take_time_in_proportion(tags):
+    started = time.process_time()
+    main_text(tags + "x")
+    assert time.process_time() - started < 3
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -181,6 +204,11 @@ def test_training_shards_hold_every_token_at_its_slot(spark):
     assert sorted(tokens[tokens != 2].tolist()) == sorted(t for _, ids in rows for t in ids or [])
 
 
+def test_token_ids_beyond_16_bits_are_an_error(spark):
+    with Scratch(spark) as scratch, pytest.raises(Exception, match="fit into 16 bits"):
+        write_training_order(spark.createDataFrame([([1, 70_000],)], "token_ids array<int>"), work_path(spark, "shards"), scratch)
+
+
 def test_likeness_prefers_text_like_the_target(spark):
     rng = random.Random(4)
     other = "mar sol luz agua viento casa norte".split()

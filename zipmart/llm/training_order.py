@@ -8,6 +8,7 @@ arithmetic and can resume anywhere.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,7 +59,10 @@ def _packed(length: int, end: int):
         for batch in batches:
             lists = batch.column(0)
             sizes = lists.value_lengths().fill_null(0).to_numpy()
-            ids = lists.flatten().to_numpy().astype(np.uint16)
+            ids = lists.flatten().to_numpy()
+            if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << 16:
+                raise ValueError("token IDs must lie between 0 and 65,535 to fit into 16 bits")
+            ids = ids.astype(np.uint16)
             ids = np.concatenate([rest, np.insert(ids, np.cumsum(sizes), end)])
             full = len(ids) // length * length
             if full:
@@ -70,6 +74,13 @@ def _packed(length: int, end: int):
     return run
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo the compression that sequences travel in."""
+    for batch in batches:
+        tokens = [zlib.decompress(x.as_py()) for x in batch.column("tokens")]
+        yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary())], ["tokens"])
+
+
 def write_training_order(
     encoded: DataFrame, path: str, scratch: Scratch, key: int = 0, length: int = 1024, end: int = 2, per_shard: int = 8192
 ) -> DataFrame:
@@ -93,8 +104,10 @@ def write_training_order(
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = pa.array(permuted(batch.column(0).to_numpy(), total, key))
-            yield pa.RecordBatch.from_arrays([slot, *batch.columns[1:]], ["slot", *batch.schema.names[1:]])
+            slot, column = pa.array(permuted(batch.column(0).to_numpy(), total, key)), batch.column(1)
+            if batch.schema.names[1] == "tokens":  # a quarter smaller than as Spark's shuffle packs them
+                column = pa.array([zlib.compress(x.as_py()) for x in column], pa.binary())
+            yield pa.RecordBatch.from_arrays([slot, column], ["slot", batch.schema.names[1]])
 
     numbered = sequences.join(F.broadcast(parts), "part").withColumn("slot", F.col("first") + F.col("place"))
     placed = numbered.select("slot", "tokens").mapInArrow(slots, "slot long, tokens binary")
@@ -102,6 +115,7 @@ def write_training_order(
     (
         placed.repartitionById(max(-(-total // per_shard), 1), shard)
         .sortWithinPartitions("slot")
+        .mapInArrow(_unpacked, "tokens binary")
         .select(F.col("tokens").cast("string").alias("value"))
         .write.option("lineSep", _SEPARATOR).option("compression", "none").text(path)
     )
