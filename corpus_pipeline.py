@@ -21,7 +21,11 @@ from zipmart.llm.storage import Scratch
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose ID is not listed.
+
+    The list grows with the corpus, so it is never sent whole to every task: both sides are dealt out by ID.
+    """
+    return docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
