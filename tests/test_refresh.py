@@ -42,6 +42,17 @@ def test_load_and_snapshots_follow_replaced_sources(spark, own_sources):
     assert jobs.census_snapshot_reuse(spark, own_sources).count() == jobs.build_census_metrics(spark, own_sources).count() <= 7
 
 
+def test_caches_of_unchanged_files_stay(spark, own_sources):
+    read_table(spark, own_sources, "census_zip")
+    few = read_table(spark, own_sources, "census_zip").limit(3)
+    cached = read_table(spark, own_sources, "census_zip").cache()
+    rows = cached.count()
+    read_table(spark, own_sources, "census_zip")
+    assert cached.storageLevel.useMemory and spark._jsparkSession.sharedState().cacheManager().lookupCachedData(cached._jdf).isDefined()
+    replace(spark, own_sources, "census_zip", few)
+    assert read_table(spark, own_sources, "census_zip").count() == 3 < rows
+
+
 def test_reports_keep_a_row_for_an_empty_source(spark, own_sources):
     replace(spark, own_sources, "roof_potential", read_table(spark, own_sources, "roof_potential").limit(0))
     assert jobs.quality_report(spark, own_sources).count() == 6

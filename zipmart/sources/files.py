@@ -28,3 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds the output of a write job that finished and committed."""
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of a file, or of the files directly in a folder.  No job runs."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found))

@@ -8,16 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmart import schemas
+from zipmart.sources.files import fingerprint
+
+#: What each application last read at a path.
+_read: dict[tuple[str, str], tuple] = {}
+
+
+def _forget_replaced_files(spark: SparkSession, path: str) -> None:
+    """Drop what the session cached from the files at ``path`` if they changed since they were last read here."""
+    key, found = (spark.sparkContext.applicationId, path), fingerprint(spark, path)
+    if _read.get(key) != found:
+        spark.catalog.refreshByPath(path)
+        _read[key] = found
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table ``<folder>/<name>.parquet`` bound by name to its declared schema.
 
-    Results that the session cached from earlier files at this path are dropped.
+    Results that the session cached from these files stay; those from earlier files at this path are dropped.
     A declared column that the files lack is an error.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    spark.catalog.refreshByPath(path)
+    _forget_replaced_files(spark, path)
     stored, schema = spark.read.parquet(path), schemas.SOURCES.get(name)
     if schema is None:
         return stored
