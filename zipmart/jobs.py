@@ -13,9 +13,10 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zipmart.operators.keys import valid_zip_keys
-from zipmart.plans import analytics, estimates, extract, install_fact, profiles, warehouse, warehouse_sql
+from zipmart.plans import analytics, estimates, extract, install_fact, market_studies, profiles, warehouse, warehouse_sql
 from zipmart.schemas import SOURCES
 from zipmart.session import checkpoint_root, lasting_root, work_path
 from zipmart.sinks import star as star_tables
@@ -413,3 +414,28 @@ def load_install_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     star_tables.create_database(spark, WAREHOUSE_DATABASE, _warehouse_location(spark))
     star_tables.replace_tables({"install": systems, "module_manufacturer": makers}, WAREHOUSE_DATABASE)
     return star_tables.table(spark, WAREHOUSE_DATABASE, "install")
+
+
+def adoption_by_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly age, income, ownership, education and moving go with solar systems per home."""
+    sources, valid = _valid(spark, source_dir)
+    people = sources.census_zip.select(F.col("geo_id").alias("zip_code"), "total_pop")
+    census = extract.build_census_metrics(sources.census_zip, valid).join(people, "zip_code")
+    return market_studies.adoption_by_demographics(census, extract.clean_installs(sources.installs, valid))
+
+
+def match_installer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each spelling of an installer's name beside the company it belongs to."""
+    return market_studies.match_installer_names(read_sources(spark, source_dir).installs)
+
+
+def rank_office_sites(spark: SparkSession, source_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """ZIPs ranked as office sites by the potential installs within reach."""
+    return market_studies.rank_office_sites(build_zip_dim(spark, source_dir), build_roof_metrics(spark, source_dir), radius_km)
+
+
+def zip_solar_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly saving, cost and payback time of one kW of panels in each ZIP."""
+    sources, valid = _valid(spark, source_dir)
+    roofs = extract.valid_roofs(sources.roof_potential, valid)
+    return market_studies.zip_solar_savings(roofs, build_utility_metrics(spark, source_dir), extract.clean_installs(sources.installs, valid))

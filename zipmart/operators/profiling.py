@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zipmart.operators.quantiles import exact_quantiles
 from zipmart.operators.ranking import sort_small
+from zipmart.session import checkpoint_root
 
 
 
@@ -131,37 +133,23 @@ def long_format(df: DataFrame, columns: list[str]) -> DataFrame:
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, exact interpolated quartiles and max per column.
 
-    Quartiles use position ``p * (count - 1)`` with linear interpolation.  The
-    exact ones need all values of a column in one sorted array, which suits
-    tables with a row per ZIP; for larger ones see :func:`approx_quartiles`.  Columns with no value get a row of nulls.
+    Quartiles use position ``p * (count - 1)`` with linear interpolation.
+    Columns with no value get a row of nulls.
     """
-    cells = long_format(df, columns)
+    checkpoint_root(df.sparkSession)
+    cells = long_format(df, columns).checkpoint()
     value = F.col("value")
     stats = cells.groupBy("position").agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("stddev"),
         F.min(value).alias("min"),
-        F.array_sort(F.collect_list(value)).alias("_sorted"),
         F.max(value).alias("max"),
     )
-
-    def quartile(share: float) -> Column:
-        place = F.lit(share) * (F.col("count") - 1)
-        below, above = [F.get("_sorted", end(place).cast("int")) for end in (F.floor, F.ceil)]
-        return below + (place - F.floor(place)) * (above - below)
-
+    quartiles = exact_quantiles(cells, "position", "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
     names = df.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
-    return sort_small(names.join(stats, "position", "left"), "position").select(
-        "column_name",
-        F.coalesce("count", F.lit(0)).alias("count"),
-        "mean",
-        "stddev",
-        "min",
-        quartile(0.25).alias("q25"),
-        quartile(0.5).alias("median"),
-        quartile(0.75).alias("q75"),
-        "max",
+    return sort_small(names.join(stats, "position", "left").join(quartiles, "position", "left"), "position").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "q25", "median", "q75", "max"
     )
 
 

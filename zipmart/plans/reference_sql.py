@@ -564,3 +564,78 @@ SELECT DISTINCT system_id, zip_code, installation_date, installer_id, manufactur
        NULLIF(module_model_1, '-9999') AS module_model_id, NULLIF(module_efficiency_1, -9999) AS module_efficiency,
        NULLIF(feedin_tariff, -9999) AS feedin_tariff
 FROM survey_valid LEFT JOIN installer_dim USING (installer_name) LEFT JOIN makers USING (module_manufacturer_1)"""
+
+_MEASURES = {
+    "median_age": "median_age",
+    "median_income": "median_income",
+    "owner_share": "owner_occupied_housing_units / NULLIF(occupied_housing_units, 0)",
+    "graduate_share": "bachelors_degree_2 / NULLIF(total_pop, 0)",
+    "mover_share": "moved_recently / NULLIF(total_pop, 0)",
+}
+
+ADOPTION_BY_DEMOGRAPHICS = WAREHOUSE_CTES + f""",
+zips AS (
+  SELECT c.*, p.total_pop, s.systems / c.family_homes AS adoption
+  FROM census_metrics c JOIN census_zip p ON p.geo_id = c.zip_code
+  JOIN (SELECT zip_code, count(DISTINCT system_id) FILTER (customer_segment = 'RES') AS systems
+        FROM survey_valid GROUP BY zip_code) s ON s.zip_code = c.zip_code
+  WHERE c.family_homes > 0
+),
+cells AS ({" UNION ALL ".join(f"SELECT '{m}' AS measure, adoption, {e} AS value FROM zips" for m, e in _MEASURES.items())}),
+ranked AS (
+  SELECT measure,
+         rank() OVER (PARTITION BY measure ORDER BY value) + (count(*) OVER (PARTITION BY measure, value) - 1) / 2 AS x,
+         rank() OVER (PARTITION BY measure ORDER BY adoption) + (count(*) OVER (PARTITION BY measure, adoption) - 1) / 2 AS y
+  FROM cells WHERE value IS NOT NULL
+)
+SELECT m.measure, count(x) AS zips,
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS correlation
+FROM (SELECT unnest({list(_MEASURES)}) AS measure) m LEFT JOIN ranked USING (measure) GROUP BY m.measure"""
+
+MATCH_INSTALLER_NAMES = r"""
+WITH named AS (
+  SELECT installer_name, system_id, upper(trim(regexp_replace(installer_name, '[\s\x0b\x{85}\p{Z}]+', ' ', 'g'))) AS company
+  FROM installs WHERE installer_name <> '-9999'
+),
+names AS (SELECT company, installer_name, count(DISTINCT system_id) AS name_systems FROM named GROUP BY ALL)
+SELECT installer_name, name_systems,
+       first_value(installer_name) OVER (PARTITION BY company ORDER BY name_systems DESC, installer_name) AS company_name,
+       company_systems
+FROM names JOIN (SELECT company, count(DISTINCT system_id) AS company_systems FROM named GROUP BY company) USING (company)"""
+
+RANK_OFFICE_SITES = WAREHOUSE_CTES + """,
+sites AS (
+  SELECT zip_code, radians(latitude) AS lat, radians(longitude) AS lng, potential
+  FROM zip_dim LEFT JOIN (SELECT zip_code, sum(potential_installs) AS potential FROM roof_metrics GROUP BY zip_code) USING (zip_code)
+  WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+),
+reach AS (
+  SELECT a.zip_code, count(*) AS zips_in_reach, CAST(sum(b.potential) AS BIGINT) AS potential_installs
+  FROM sites a JOIN sites b ON a.zip_code = b.zip_code
+    OR 6371 * acos(least(1, sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng))) <= 50
+  GROUP BY a.zip_code
+)
+SELECT CAST(row_number() OVER (ORDER BY potential_installs DESC NULLS LAST, zip_code) AS INTEGER) AS rank, *
+FROM reach"""
+
+ZIP_SOLAR_SAVINGS = WAREHOUSE_CTES + """,
+yields AS (
+  SELECT r.region_name AS zip_code,
+         sum(yearly_sunlight_kwh_total) FILTER (kw_total IS NOT NULL)
+           / NULLIF(sum(kw_total) FILTER (yearly_sunlight_kwh_total IS NOT NULL), 0) AS kwh_per_kw
+  FROM (SELECT *, count(*) OVER (PARTITION BY region_name) AS occurrences FROM roof_potential) r
+  WHERE (occurrences = 1 OR percent_covered > 5) AND region_name IN (SELECT zip_code FROM valid)
+  GROUP BY region_name
+),
+costs AS (
+  SELECT zip_code, median(total_installed_price / system_size_kw) AS cost_per_kw
+  FROM (SELECT DISTINCT * FROM survey_valid)
+  WHERE customer_segment = 'RES' AND total_installed_price > 0 AND system_size_kw > 0
+  GROUP BY zip_code
+),
+savings AS (
+  SELECT zip_code, kwh_per_kw, average_yearly_bill / NULLIF(average_yearly_kwh, 0) AS price_per_kwh,
+         kwh_per_kw * price_per_kwh AS yearly_saving_per_kw, cost_per_kw
+  FROM yields LEFT JOIN utility_metrics USING (zip_code) LEFT JOIN costs USING (zip_code)
+)
+SELECT *, CASE WHEN yearly_saving_per_kw > 0 THEN cost_per_kw / yearly_saving_per_kw END AS payback_years FROM savings"""
