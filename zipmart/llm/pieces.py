@@ -3,12 +3,14 @@
 A piece never holds a space after another character, nor a line break beside
 one, so a text falls apart into independent units: a word with the spaces or
 the line break before it.  Each distinct unit
-is encoded once per task and reused, and a document of any length is encoded
-in parts cut between units.  The IDs equal those of encoding the text as one.
+is encoded once per task and reused.  Giant texts are encoded by several tasks
+at once (see :mod:`zipmart.llm.piece_scan`).  The IDs equal those of encoding
+the text as one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from zipmart.llm.piece_scan import encode_in_parts
 from zipmart.llm.wordhash import hash_spans, text_chunks
 
 _SPACE, _LINE_BREAK = 0x20, 0x0A
 _REMEMBERED = 400_000  # units whose IDs a worker keeps
 _DECODED_AT_ONCE = 400_000  # IDs
+#: Texts of more than twice as many characters are encoded in parts of about this size.
+PART_CHARS = 1 << 15
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -83,7 +88,11 @@ class PieceCodec:
         first[offsets] = True
         cut = first[:-1].copy()
         line_break = data == _LINE_BREAK
-        cut[1:] |= (space[1:] & ~space[:-1]) | line_break[1:]
+        word = space[1:] & ~space[:-1]
+        # The character that pieces write for a space joins with the spaces behind it.
+        after_sign = [m.end() for m in re.finditer("▁".encode(), data.tobytes())]
+        word[np.array([at for at in after_sign if at < len(data)], np.int64) - 1] = False
+        cut[1:] |= word | line_break[1:]
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         # The encoder puts a space before each unit, which stands for the unit's first one.
@@ -120,10 +129,11 @@ def _with(df: DataFrame, name: str, kind: DataType) -> StructType:
     return StructType([*df.schema, StructField(name, kind)])
 
 
-def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
+def encode_documents(documents: DataFrame, model: bytes, part_chars: int = PART_CHARS) -> DataFrame:
     """Add ``token_ids``, the IDs of the whole ``text`` under a SentencePiece model file's content.
 
     Null and empty texts have no IDs.  An input column named ``token_ids`` is replaced.
+    Texts of more than twice ``part_chars`` characters are dealt out in parts.
     """
     model = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -137,7 +147,11 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "token_ids"])
 
     texts = documents.select(F.col("text").cast("string").alias("text"), *_others(documents, ("text", "token_ids")))
-    encoded = texts.mapInArrow(run, _with(texts, "token_ids", ArrayType(IntegerType())))
+    giant = F.coalesce(F.char_length("text") > 2 * part_chars, F.lit(False))
+    encoded = texts.where(~giant).mapInArrow(run, _with(texts, "token_ids", ArrayType(IntegerType())))
+    giants = texts.where(giant)
+    rows = giants.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("text_key"))
+    encoded = encoded.union(rows.join(encode_in_parts(giants, model, part_chars), "text_key").select("row.*", "token_ids"))
     return encoded.select(*[f"`{c}`" for c in documents.columns if c.lower() != "token_ids"], "token_ids")
 
 
