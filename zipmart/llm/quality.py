@@ -132,9 +132,12 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, own_share: float = 0.7
     """
     rows = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
     size = len(STATISTICS) + 1
-    total = np.zeros((2, size, size))
-    for part in statistics.join(rows, "doc_id").select("quality", "statistics").mapInArrow(_moments, "sums array<double>").toLocalIterator():
-        total += np.array(part["sums"]).reshape(2, size, size)
+    parts = statistics.join(rows, "doc_id").select("quality", "statistics").mapInArrow(_moments, "sums array<double>")
+    sums = parts.select(F.posexplode("sums").alias("place", "value")).groupBy("place").agg(F.sum("value").alias("value"))
+    total = np.zeros(2 * size * size)
+    for place, value in sums.collect():  # as many rows as the model has moments
+        total[place] = value
+    total = total.reshape(2, size, size)
 
     def moments(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = max(sums[0, 0], 1)
