@@ -75,6 +75,20 @@ def test_merge_empties_buckets_and_keeps_the_stored_bucket_count(spark, scratch_
     assert sorted(r.k for r in refresh.read_keyed_table(spark, path).collect()) == ["0", "1", "2"]
 
 
+def test_merge_computes_the_fresh_rows_once(spark, scratch_dir):
+    path, computed = os.path.join(scratch_dir, "table"), spark.sparkContext.accumulator(0)
+    refresh.create_keyed_table(spark.range(50).selectExpr("cast(id as string) k", "id v"), path, "k", buckets=8)
+
+    def noted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    fresh = spark.range(40).selectExpr("cast(id as string) k", "id % 30 v").mapInArrow(noted, "k string, v long")
+    assert refresh.merge_by_key(spark, path, fresh, "k").count() == 20
+    assert computed.value == 40
+
+
 def test_dense_index_does_not_need_the_cache(spark):
     rows = spark.range(20000).selectExpr("id", "(id * 7919) % 20000 as k").repartition(7)
     numbered = dense_index(rows, ["k"], "position")

@@ -1,8 +1,8 @@
 """Incremental refreshes: merge recomputed rows into a stored table by key.
 
 The stored table is Parquet partitioned by a hash bucket of its key.  A
-merge finds the keys whose set of rows changed (a multiset difference in
-both directions, nulls equal), then rewrites only the buckets holding such
+merge finds the keys whose set of rows changed (a multiset difference,
+nulls equal), then rewrites only the buckets holding such
 keys with dynamic partition overwrite; every other bucket's files are left
 untouched.  The rewritten buckets are materialised first, so the write never
 reads the files it replaces.
@@ -33,6 +33,8 @@ DEFAULT_BUCKETS = 64
 
 #: Marks one row per rewritten bucket, so that a bucket whose keys all vanished is replaced too.
 PLACEHOLDER = "is_placeholder"
+#: Tells stored rows (-1) from fresh ones (1) while they are compared.
+SIDE = "_side"
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -68,10 +70,9 @@ def changed_keys(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """
     doubles = {f.name for f in fresh.schema if f.dataType == DoubleType()}
     columns = [F.format_string("%.10e", c).alias(c) if c in doubles else F.col(c) for c in fresh.columns]
-    old, new = stored.select(*columns), fresh.select(*columns)
-    gone = old.exceptAll(new).select(key)
-    came = new.exceptAll(old).select(key)
-    return gone.unionByName(came).distinct()
+    old, new = stored.select(*columns, F.lit(-1).alias(SIDE)), fresh.select(*columns, F.lit(1).alias(SIDE))
+    surplus = old.union(new).groupBy(*fresh.columns).agg(F.sum(SIDE).alias(SIDE))
+    return surplus.where(F.col(SIDE) != 0).select(key).distinct()
 
 
 def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str) -> DataFrame:
@@ -80,6 +81,7 @@ def merge_by_key(spark: SparkSession, path: str, fresh: DataFrame, key: str) ->
     Returns the changed keys (materialised) for reporting.
     """
     checkpoint_root(spark)
+    fresh = fresh.checkpoint(eager=True)  # read for the comparison and for the rows to write
     spark.catalog.refreshByPath(path)
     buckets = stored_buckets(spark, path)
     stored = read_keyed_table(spark, path)
