@@ -6,6 +6,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -16,7 +17,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import documents, sentence
-from zipmart.llm import contamination
+from zipmart.llm import contamination, text_loss
 from zipmart.llm.contamination import contaminated_documents
 from zipmart.llm.jobs import piece_model
 from zipmart.llm.page_text import extract_pages, main_text
@@ -233,6 +234,17 @@ def test_likeness_to_chosen_documents_equals_that_to_their_texts(spark):
     assert by_id == by_text and len(by_id) == 62
 
 
+def test_likeness_sorts_words_within_bounded_memory():
+    texts = pa.array([" ".join(f"w{(i * 7919 + j * j) % 50021}" for j in range(1000)) for i in range(500)])
+    chunks = list(text_chunks(texts))
+    tracemalloc.start()
+    words = text_loss._Words(chunks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words.sizes.sum() == 500_000
+    assert peak < 150 * 500_000
+
+
 def test_likeness_counts_every_word_and_pair(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(f"rare{k}x{i} {rng.choice('abc')}" for i in range(700))) for k in range(100)]

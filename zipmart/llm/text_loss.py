@@ -48,6 +48,12 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them."""
+    distinct, at = np.unique(values, return_inverse=True)
+    return distinct, at.astype(np.int32)
+
+
 class _Words:
     """The words of some texts, each text led by a boundary, and the distinct keys of words and pairs.
 
@@ -66,13 +72,20 @@ class _Words:
         is_word[np.cumsum(self.sizes + 1) - self.sizes - 1] = False
         self.ends = np.flatnonzero(is_word)
         pairs = mix(row[self.ends - 1] * _FACTOR + row[self.ends]) & ~_WORD
-        self.keys, at = np.unique(np.concatenate([row | _WORD, pairs]), return_inverse=True)
-        self.at, self.pairs_at = at[: len(row)], at[len(row) :]
+        # Words and pairs are sorted one after the other, as sorting takes several times their memory.
+        words, at = _distinct(row | _WORD)
+        pairs, pairs_at = _distinct(pairs)
+        keys = np.concatenate([words, pairs])
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int32)
+        place[order] = np.arange(len(keys), dtype=np.int32)
+        self.keys, self.at, self.pairs_at = keys[order], place[at], place[len(words) :][pairs_at]
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """How often each key occurs in the chosen texts."""
-        at = np.concatenate([self.at[np.repeat(chosen, self.sizes + 1)], self.pairs_at[np.repeat(chosen, self.sizes)]])
-        return np.bincount(at, minlength=len(self.keys)).astype(np.uint32)
+        counts = np.bincount(self.at[np.repeat(chosen, self.sizes + 1)], minlength=len(self.keys))
+        counts += np.bincount(self.pairs_at[np.repeat(chosen, self.sizes)], minlength=len(self.keys))
+        return counts.astype(np.uint32)
 
 
 def _documents(rows: pa.Table) -> tuple[pa.ChunkedArray, _Words]:
